@@ -57,14 +57,27 @@ class EventGraph:
         return distinct_events(self.log)
 
     @cached_property
-    def hot(self) -> DataFrame | None:
-        """User ids that carry a large share of follows or tweets."""
+    def _hot(self) -> dict:
+        """Hot user ids and hot message hashes, found in one pass over the raw log.
+
+        Exact copies barely change the counts, so the log is not deduplicated
+        for this; only the choice of keys to spread depends on it, never a result.
+        """
         if not self.salted:
-            return None
+            return {}
         kind = applied_kind()
-        ids = self.events.filter(kind.isin(FOLLOW, UNFOLLOW, TWEET)).select(
-            F.explode(F.array("followed_id", "follower_id", "user_id")).alias("user_id"))
-        return hot_keys(ids, "user_id", self.min_share)
+        keys = self.log.filter(kind.isin(FOLLOW, UNFOLLOW, TWEET)).select(F.explode(F.array(
+            F.struct(F.lit("user").alias("g"), F.col("followed_id").alias("k")),
+            F.struct(F.lit("user").alias("g"), F.col("follower_id").alias("k")),
+            F.struct(F.lit("user").alias("g"), F.col("user_id").alias("k")),
+            F.struct(F.lit("msg").alias("g"),
+                     F.when(F.col("msg").isNotNull(), F.xxhash64("msg")).alias("k")))).alias("x"))
+        return hot_keys(keys.select("x.g", "x.k"), "k", self.min_share, group="g")
+
+    @cached_property
+    def hot(self) -> list | None:
+        """User ids that carry a large share of follows or tweets."""
+        return self._hot.get("user") if self.salted else None
 
     # -- users ------------------------------------------------------------
     @cached_property
@@ -180,11 +193,14 @@ class EventGraph:
     @cached_property
     def tweet_index(self) -> DataFrame:
         """The registry with each tweet's message id; popular texts are spread."""
-        hot = hot_keys(self.registry.select("msg"), "msg", self.min_share) if self.salted else None
-        named = self.messages.select(F.col("msg").alias("_m_msg"), "msg_id")
-        return (spread_join(self.registry, "msg", named, "_m_msg", None, hot, fan=self.fan,
+        reg = self.registry.withColumn("_mh", F.xxhash64("msg"))
+        hot = self._hot.get("msg") if self.salted else None
+        named = self.messages.select(F.col("msg").alias("_m_msg"), "msg_id",
+                                     F.xxhash64("msg").alias("_m_mh"))
+        same_text = lambda l, r: F.col("msg") == F.col("_m_msg")
+        return (spread_join(reg, "_mh", named, "_m_mh", same_text, hot, fan=self.fan,
                             spread_by=["tweet_id"])
-                .drop("_m_msg"))
+                .drop("_m_msg", "_mh", "_m_mh"))
 
     @cached_property
     def authored(self) -> DataFrame:

@@ -3,7 +3,7 @@
 One account can be the followed side of a large share of all follows, so a
 plain hash join on user id sends that share to a single task. ``hot_keys``
 finds ids that hold at least ``min_share`` of the rows; there can be at most
-``1 / min_share`` of them, so that table is broadcast. ``spread_join`` then
+``1 / min_share`` of them, so the list travels with the plan as a literal set. ``spread_join`` then
 spreads the rows of a hot id over ``fan`` salted sub-keys on the large side
 and copies the matching small-side rows once per sub-key. Cold ids keep a
 single sub-key and join as usual. Adaptive skew handling stays on as a
@@ -19,45 +19,51 @@ DEFAULT_MIN_SHARE = 0.001
 DEFAULT_FAN = 32
 
 
-def hot_keys(keys: DataFrame, key: str,
-              min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
-    """Ids whose row count is at least min_share of all rows (<= 1/min_share rows)."""
-    per_key = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    total = per_key.agg(F.sum("_rows").alias("_total"))
-    return (per_key.crossJoin(F.broadcast(total))
-            .filter(F.col("_rows") >= F.col("_total") * F.lit(min_share))
-            .select(F.col(key).alias("_hot_id")))
+def hot_keys(keys: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE,
+             group: str | None = None) -> dict:
+    """Values of ``key`` holding at least min_share of the rows of their group.
 
-
-def _mark_hot(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    return (df.join(F.broadcast(hot), F.col(key) == F.col("_hot_id"), "left")
-            .withColumn("_is_hot", F.col("_hot_id").isNotNull()).drop("_hot_id"))
+    Returns {group value: [hot key values]} ({None: [...]} without ``group``).
+    There are at most ``1 / min_share`` hot values per group, so the lists are
+    small by construction and safe to bring to the driver and ship with the
+    plan. Counting is a partial aggregate, so a hot value never meets one task.
+    """
+    g = F.col(group) if group else F.lit(None).cast("string")
+    per_key = (keys.filter(F.col(key).isNotNull()).groupBy(g.alias("_group"), F.col(key))
+               .agg(F.count(F.lit(1)).alias("_rows")))
+    total = per_key.groupBy("_group").agg(F.sum("_rows").alias("_total"))
+    hot = (per_key.join(F.broadcast(total), "_group")
+           .filter(F.col("_rows") >= F.col("_total") * F.lit(min_share))
+           .select("_group", key))
+    out: dict = {}
+    for row in hot.collect():
+        out.setdefault(row[0], []).append(row[1])
+    return out
 
 
 def spread_join(large: DataFrame, large_key: str, small: DataFrame, small_key: str,
-                condition, hot: DataFrame | None, how: str = "inner",
+                condition, hot: list | None, how: str = "inner",
                 fan: int = DEFAULT_FAN, spread_by: list[str] | None = None) -> DataFrame:
     """large JOIN small ON large_key = small_key AND condition, hot keys salted.
 
     ``condition`` is a function of (large, small) DataFrames returning a
-    Column, or None. ``spread_by`` are large-side columns hashed to pick a
+    Column, or None. ``hot`` lists the key values to spread (see
+    ``hot_keys``). ``spread_by`` are large-side columns hashed to pick a
     row's sub-key (default: all of them). ``how`` is 'inner' or 'left'
     (rows of ``large`` are kept).
     """
-    if hot is None:
+    if not hot:
         cond = large[large_key] == small[small_key]
         if condition is not None:
             cond = cond & condition(large, small)
         return large.join(small, cond, how)
     cols = spread_by or large.columns
-    big = _mark_hot(large, large_key, hot).withColumn(
-        "_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*cols), F.lit(fan)))
-        .otherwise(F.lit(0))).drop("_is_hot")
-    copies = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(fan - 1))).otherwise(
+    big = large.withColumn(
+        "_salt", F.when(F.col(large_key).isin(hot), F.pmod(F.xxhash64(*cols), F.lit(fan)))
+        .otherwise(F.lit(0)))
+    copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(fan - 1))).otherwise(
         F.array(F.lit(0)))
-    little = _mark_hot(small, small_key, hot).withColumn(
-        "_salt_r", F.explode(copies)).drop("_is_hot")
+    little = small.withColumn("_salt_r", F.explode(copies))
     cond = (big[large_key] == little[small_key]) & (big["_salt"] == little["_salt_r"])
     if condition is not None:
         cond = cond & condition(big, little)
