@@ -123,6 +123,7 @@ class GraphStream:
             ledger.read_batch("registry", batch_id, REGISTRY_SCHEMA))
         views = ledger.read_batch("views", batch_id, VIEW_SCHEMA)
         named = views.join(registry.select("tweet_id", "msg"), "tweet_id")
+        ledger.write("message_views", batch_id, named.select("msg", "viewer_id", "ts", "seq"))
         pairs = named.groupBy("msg", "viewer_id").agg(F.count(F.lit(1)).alias("_n"))
         old_pairs = ledger.read_upto("pairs", prev, PAIR_SCHEMA)
         new_pairs = pairs.join(old_pairs, ["msg", "viewer_id"], "left_anti")
@@ -147,6 +148,9 @@ class GraphStream:
     def quarantine(self) -> DataFrame:
         return self.ledger.read_committed("quarantine", QUARANTINE_SCHEMA)
 
+    def message_views_dir(self) -> str:
+        return self.ledger.path("message_views")
+
     def totals_now(self) -> DataFrame:
         last = self.ledger.commits().agg(F.max("batch_id")).first()[0]
         return self.ledger.read_batch("totals", last, TOTALS_SCHEMA)

@@ -65,6 +65,16 @@ class BatchLedger:
             self.path(table))
         return rows.join(F.broadcast(done), "batch_id", "left_semi").drop("batch_id")
 
+    def read_committed_batches(self, table: str, schema: T.StructType) -> DataFrame:
+        """Rows of every committed batch with their batch_id."""
+        if not self._exists(self.path(table)):
+            return self.spark.createDataFrame(
+                [], T.StructType([T.StructField("batch_id", T.LongType())] + list(schema.fields)))
+        done = self.commits().select("batch_id")
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        rows = self.spark.read.schema(with_batch).parquet(self.path(table))
+        return rows.join(F.broadcast(done), "batch_id", "left_semi")
+
     def read_committed(self, table: str, schema: T.StructType) -> DataFrame:
         last = self.commits().agg(F.max("batch_id")).first()[0]
         return self.read_upto(table, last, schema)
