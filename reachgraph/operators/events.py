@@ -143,3 +143,54 @@ def duplicate_ids(log: DataFrame) -> DataFrame:
             .filter(kind.isin(USER, TWEET) & F.col("id").isNotNull())
             .groupBy(kind.alias("code"), "id").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the event-level queries return; the tests compare the operators with it.
+EVENT_COUNTS_SQL = """
+SELECT code, count(*) AS n
+FROM (SELECT DISTINCT ON (seq) * FROM event_log) e
+GROUP BY code
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT CASE WHEN code = 'retweet' THEN 'tweet' ELSE code END AS code, id, count(*) AS n
+FROM (SELECT DISTINCT ON (seq) * FROM event_log) e
+WHERE code IN ('user', 'tweet', 'retweet') AND id IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) > 1
+"""
+
+TWEET_EVENTS_SQL = """
+SELECT seq, msg, ts, id
+FROM (SELECT DISTINCT ON (seq) * FROM event_log) e
+WHERE code IN ('tweet', 'retweet')
+  AND id IS NOT NULL AND user_id IS NOT NULL AND msg IS NOT NULL AND ts IS NOT NULL
+"""
+
+LATE_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) seq, code, ts FROM event_log WHERE ts IS NOT NULL),
+w AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prior_max_ts FROM e)
+SELECT seq, code, ts, prior_max_ts, prior_max_ts - ts AS lateness
+FROM w WHERE ts < prior_max_ts
+"""
+
+ROUTE_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) *,
+                  CASE WHEN code = 'retweet' THEN 'tweet' ELSE code END AS kind
+           FROM event_log),
+f AS (SELECT *, CASE kind
+        WHEN 'user' THEN id IS NOT NULL AND name IS NOT NULL
+        WHEN 'del_user' THEN id IS NOT NULL
+        WHEN 'follow' THEN follower_id IS NOT NULL AND followed_id IS NOT NULL
+        WHEN 'unfollow' THEN follower_id IS NOT NULL AND followed_id IS NOT NULL
+        WHEN 'tweet' THEN id IS NOT NULL AND user_id IS NOT NULL AND msg IS NOT NULL
+                          AND ts IS NOT NULL
+        ELSE NULL END AS ok
+      FROM e)
+SELECT seq, code,
+       CASE WHEN ok THEN kind ELSE 'reject' END AS route,
+       CASE WHEN ok IS NULL THEN 'unknown_code' WHEN NOT ok THEN 'missing_field' END AS reason
+FROM f
+"""

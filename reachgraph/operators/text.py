@@ -31,3 +31,13 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     top = word_counts(lines).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "word", "n")
+
+
+# Reference SQL (DuckDB dialect) for the text counts.
+LINE_COUNTS_SQL = "SELECT value AS line, count(*) AS n FROM chunk_lines GROUP BY value"
+
+WORD_COUNTS_SQL = """
+SELECT word, count(*) AS n
+FROM (SELECT unnest(string_split(value, ' ')) AS word FROM chunk_lines)
+GROUP BY word
+"""
