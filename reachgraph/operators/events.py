@@ -145,7 +145,7 @@ def duplicate_ids(log: DataFrame) -> DataFrame:
             .filter(F.col("n") > 1))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating
 # what the event-level queries return; the tests compare the operators with it.
 EVENT_COUNTS_SQL = """
 SELECT code, count(*) AS n

@@ -33,7 +33,7 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
                       "word", "n")
 
 
-# Reference SQL (DuckDB dialect) for the text counts.
+# Expected-result SQL (DuckDB dialect) for the text counts.
 LINE_COUNTS_SQL = "SELECT value AS line, count(*) AS n FROM chunk_lines GROUP BY value"
 
 WORD_COUNTS_SQL = """

@@ -1,4 +1,4 @@
-"""Event-level and text queries against their reference SQL in DuckDB."""
+"""Event-level and text queries against their expected-result SQL in DuckDB."""
 
 import os
 
@@ -26,7 +26,7 @@ def normalise(rows):
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, query, sql):
+def test_matches_expected_sql(spark, data_root, folder, name, query, sql):
     sf = os.path.join(data_root, folder)
     con = duckdb.connect()
     for table in ("event_log", "chunk_lines"):

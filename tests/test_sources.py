@@ -15,6 +15,7 @@ from reachgraph.sources import files, publish, records
 
 
 def test_decode_keeps_only_right_json_types(spark):
+    # Payloads made up for the test, several deliberately broken.
     payloads = [
         b'{"seq": 1, "code": "user", "id": 5, "name": "a"}',
         b'{"seq": "2", "code": "user", "id": 5.0, "name": 7, "client": "x"}',
@@ -32,6 +33,7 @@ def test_decode_keeps_only_right_json_types(spark):
 
 
 def test_file_ingest_cleans_and_quarantines(spark):
+    # Lines made up for the test, with a byte-order mark, a carriage return and a cut-off line.
     rows = [
         ("spool/b0/x0001.dat", 1, '﻿{"seq": 1, "code": "user", "id": 1, "name": "a"}\r'),
         ("spool/b0/x0001.dat", 2, "   "),
