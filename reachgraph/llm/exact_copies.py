@@ -44,10 +44,12 @@ def located(docs: DataFrame) -> DataFrame:
     def address(df: DataFrame) -> DataFrame:
         return df.withColumn("_at", F.concat_ws(
             "#", F.col("_metadata.file_path"), F.lpad(F.col("_metadata.row_index").cast("string"), 12, "0")))
-    try:
-        return address(docs)
-    except AnalysisException:
-        return address(corpus.store(docs, "located"))
+    if docs.inputFiles():
+        try:
+            return address(docs)
+        except AnalysisException:  # files further down, below a join or an aggregate
+            pass
+    return address(corpus.store(docs, "located"))
 
 
 class CopyRegistry:

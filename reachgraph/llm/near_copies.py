@@ -150,7 +150,7 @@ def similar_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
     bodies = corpus.store(texts.join(held.select("node").distinct(), "node", "left_semi")
                           .select("node", F.col("keep._at").alias("_at")).join(docs.select("_at", "text"), "_at")
                           .select("node", "text"), "bucket-texts")
-    links = tested = None
+    links = tested = roots = None
     askers = 1
     while True:
         # Settled buckets leave: one class, or at most one text that never asked.
@@ -171,15 +171,16 @@ def similar_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = corpus.store(pairs, "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
         found = corpus.store(linked(pairs, texts, bodies), "similar")
-        links = found if links is None else links.unionByName(found)
-        roots = components(links)
+        if roots is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            roots = components(links)
         held = corpus.store(
             held.select("bucket", "node", "asked").join(roots, "node", "left")
             .join(asking.select("bucket", F.col("by").alias("node"), F.lit(True).alias("now")), ["bucket", "node"], "left")
             .select("bucket", "node", F.coalesce("root", "node").alias("root"),
                     (F.col("asked") | F.coalesce("now", F.lit(False))).alias("asked")), "buckets")
         askers *= 8
-    return components(links) if links is not None else texts.select("node", F.col("node").alias("root")).limit(0)
+    return texts.select("node", F.col("node").alias("root")).limit(0) if roots is None else roots
 
 
 def classes(texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     Needs ``doc_id`` and ``text``; the result has one row per row, with
     ``class_id``, the ``doc_id`` of the row that stays for the whole class,
     ``class_size`` and ``kept``. Two texts are linked if they share 0.8 or more of their distinct
-    five-word shingles, A-Z folded; links join classes. A text of fewer than
+    five-word shingles, whatever their case; links join classes. A text of fewer than
     five words is one shingle. Texts without words, null and empty ones too,
     are like none but their exact copies. The largest ``doc_id`` stays, null below all, of
     repeated ids the row stored last. Further columns play no part.

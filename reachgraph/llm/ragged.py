@@ -24,12 +24,24 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Word ``i`` is ``data[start[i]:end[i]]`` of text ``text[i]``; ``hash`` ignores the case of A-Z."""
+    """Word ``i`` is ``data[start[i]:end[i]]`` of text ``text[i]``.
+
+    Hashes ignore the case of A-Z and of the accented letters from À to Þ.
+    """
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     text: np.ndarray
-    hash: np.ndarray
+    sums: np.ndarray
+    scale: np.ndarray
+
+    def span(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of stretches of ``data``, equal for equal bytes wherever they stand."""
+        return scramble((self.sums[end] - self.sums[start]) * self.scale[start])
+
+    @property
+    def hash(self) -> np.ndarray:
+        return self.span(self.start, self.end)
 
 
 def batches(texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[list[bytes]]:
@@ -68,9 +80,12 @@ def words_of(texts: list[bytes], only_spaces_part: bool = False) -> Words:
     np.multiply.accumulate(powers, out=powers)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     folded = np.where(upper, codes + 32, codes).astype(np.uint64) + np.uint64(1)
-    np.cumsum(folded[data] * powers[:-1], out=sums[1:])
+    values = folded[data]
+    accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
+    values[accented] += np.uint64(32)
+    np.cumsum(values * powers[:-1], out=sums[1:])
     back = np.uint64(pow(int(BASE), -len(data), 1 << 64))
-    return Words(data, start, end, text, scramble((sums[end] - sums[start]) * (powers[len(data) - start] * back)))
+    return Words(data, start, end, text, sums, powers[::-1] * back)
 
 
 def shingles(words: Words, length: int, texts: int) -> tuple[np.ndarray, np.ndarray]:
