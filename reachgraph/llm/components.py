@@ -16,15 +16,14 @@ def components(edges: DataFrame) -> DataFrame:
     Paths shrink by half or more each round, and the edges never grow in number.
     """
     a, b = edges.columns[:2]
-    edges = corpus.store(edges.filter(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "links")
+    edges = edges.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
     before = None
     while (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()) != before:
         before = now
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
         large = (both.join(least, "node").filter("root > node")
-                 .select(F.col("root").alias("node"), F.col("low").alias("root")).distinct())
+                 .select(F.col("root").alias("node"), F.col("low").alias("root")))
         least = large.groupBy("node").agg(F.min("root").alias("low"))
         small = large.join(least, "node").select(F.explode(F.array(
             F.struct("node", F.col("low").alias("root")), F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("e"))

@@ -8,19 +8,19 @@ that the registers hold, so long texts cost little more than one arrival for
 each shingle. Two sketches agree in a register with the probability Jaccard
 similarity of their texts.
 
-Sketches that agree in a whole band meet in a bucket. A bucket is not paired off
-within itself: in each round some of its texts are asked, chosen at random, and
-all texts not yet linked to them answer. The sketches rule out most of these
-pairs, whole texts decide the rest. A text that was asked is done in its bucket.
-The rounds end when no two unlinked texts of a bucket are left unasked, which
-comes soon, as linked texts need no further questions between themselves.
+Sketches that agree in a whole band meet in a bucket. In a small bucket every
+text is compared with every other. A large one is not paired off: a few of its
+texts, drawn at random, ask all others. The sketches rule out most pairs, and
+whole texts decide on the rest, for a text of a large bucket on its closest
+askers. Similar texts share at least a third of the bands, so each text of a
+large class meets dozens of the class, and one link is enough to join it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 REGISTERS = 127  # a prime, so that every step size visits all registers
 BANDS, ROWS = 25, 5
+ALL_ASK = 8  # texts of a bucket that are all compared with each other
+ASKERS = 2  # texts that ask all others of a larger bucket
+ANSWERS = 4  # of these questions that whole texts decide, for each text
 #: Below SIMILARITY by four standard errors of an estimate from 127 registers.
 LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 
@@ -131,56 +134,32 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return corpus.store(one.select(F.monotonically_increasing_id().alias("node"), "key", "keep", "rows", "sketch.*"), "texts")
 
 
-def linked(pairs: DataFrame, texts: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole texts are similar enough."""
-    def side(df: DataFrame, column: str, node: str) -> DataFrame:
-        return df.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
-    likely = (pairs.join(side(texts, "registers", "a"), "a").join(side(texts, "registers", "b"), "b")
-              .filter(estimated("registers_a", "registers_b") >= LEAST_ESTIMATE).select("a", "b"))
-    return (likely.join(side(bodies, "text", "a"), "a").join(side(bodies, "text", "b"), "b")
-            .filter(jaccard("text_a", "text_b") >= SIMILARITY).select("a", "b"))
-
-
 def similar_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every text that is similar to another one, directly or through others."""
     banded = texts.select("node", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    held = corpus.store(banded.join(shared, "bucket").select(
-        "bucket", "node", F.col("node").alias("root"), F.lit(False).alias("asked")), "buckets")
-    bodies = corpus.store(texts.join(held.select("node").distinct(), "node", "left_semi")
-                          .select("node", F.col("keep._at").alias("_at")).join(docs.select("_at", "text"), "_at")
-                          .select("node", "text"), "bucket-texts")
-    links = tested = roots = None
-    askers = 1
-    while True:
-        # Settled buckets leave: one class, or at most one text that never asked.
-        open_buckets = held.groupBy("bucket").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.count_if(~F.col("asked")).alias("silent")
-        ).filter("low < high and silent > 1").select("bucket")
-        held = held.join(open_buckets, "bucket", "left_semi")
-        draw = F.xxhash64(F.lit(askers), "node")
-        asking = corpus.store(held.filter("not asked").groupBy("bucket", F.pmod(draw, F.lit(askers)).alias("part"))
-                              .agg(F.min_by(F.struct("node", "root"), draw).alias("by"))
-                              .select("bucket", F.col("by.node").alias("by"), F.col("by.root").alias("by_root")), "asking")
-        if asking.isEmpty():
-            break
-        pairs = (held.join(asking, "bucket").filter("root != by_root")
-                 .select(F.least("node", "by").alias("a"), F.greatest("node", "by").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = corpus.store(pairs, "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        found = corpus.store(linked(pairs, texts, bodies), "similar")
-        if roots is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = components(links)
-        held = corpus.store(
-            held.select("bucket", "node", "asked").join(roots, "node", "left")
-            .join(asking.select("bucket", F.col("by").alias("node"), F.lit(True).alias("now")), ["bucket", "node"], "left")
-            .select("bucket", "node", F.coalesce("root", "node").alias("root"),
-                    (F.col("asked") | F.coalesce("now", F.lit(False))).alias("asked")), "buckets")
-        askers *= 8
-    return texts.select("node", F.col("node").alias("root")).limit(0) if roots is None else roots
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    held = corpus.store(banded.join(sizes, "bucket").select("bucket", "node", (F.col("size") <= ALL_ASK).alias("small")), "buckets")
+
+    # The askers of a bucket: all of a small one, else the first in each of a few random parts.
+    draw = F.xxhash64("bucket", "node")
+    part = F.when(F.col("small"), F.col("node")).otherwise(F.pmod(draw, F.lit(ASKERS)))
+    asking = held.groupBy("bucket", part.alias("part")).agg(F.min_by("node", draw).alias("by")).drop("part")
+    pairs = (held.join(asking, "bucket").filter("node < by or (node > by and not small)")
+             .groupBy("node", "by").agg(F.max("small").alias("small")))
+
+    def side(column: str, node: str, df: DataFrame) -> DataFrame:
+        return df.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
+    closest = Window.partitionBy("node").orderBy(F.desc("estimate"), "by")
+    likely = (pairs.join(side("registers", "by", texts), "by").join(side("registers", "node", texts), "node")
+              .withColumn("estimate", estimated("registers_node", "registers_by")).filter(F.col("estimate") >= LEAST_ESTIMATE)
+              .select("node", "by", "small", "estimate").withColumn("place", F.row_number().over(closest))
+              .filter(F.col("small") | (F.col("place") <= ANSWERS)))
+    likely = corpus.store(likely.select("node", "by"), "likely")
+    wanted = likely.select("node").unionByName(likely.select(F.col("by").alias("node"))).distinct()
+    bodies = corpus.store(texts.select("node", F.col("keep._at").alias("_at")).join(wanted, "node", "left_semi")
+                          .join(docs.select("_at", "text"), "_at").select("node", "text"), "likely-texts")
+    return components(likely.join(side("text", "node", bodies), "node").join(side("text", "by", bodies), "by")
+                      .filter(jaccard("text_node", "text_by") >= SIMILARITY).select("node", "by"))
 
 
 def classes(texts: DataFrame, docs: DataFrame) -> DataFrame:
