@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from reachgraph.schema import EVENT_FIELDS, INTEGER_FIELDS
 
-_INTEGER_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+_END = "end of the event text"
 
 
 def parse_variant(text: Column) -> Column:
-    """JSON text as a VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text as a VARIANT; null unless the whole text is one JSON value in UTF-8.
+
+    The parser stops after the first value. Between a bracket and an end mark the
+    text has to be exactly the first of two elements, so two events glued together,
+    or anything else after an event, is refused instead of being dropped.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    ends = F.try_variant_get(whole, "$[1]", "string") == _END
+    return F.when(F.is_valid_utf8(text) & ends, F.variant_get(whole, "$[0]", "variant"))
 
 
 def is_object(variant: Column) -> Column:

@@ -53,6 +53,19 @@ def is_accepted(kind_name: str) -> Column:
     return (applied_kind() == kind_name) & has_fields()
 
 
+def accepted(log: DataFrame, *kinds: str) -> DataFrame:
+    """One row per seq of the events that apply as one of ``kinds``.
+
+    Copies are equal in every column, so the filter comes first: the scan skips
+    other codes and only the events that are wanted get shuffled.
+    """
+    codes = [*kinds, *([RETWEET] if TWEET in kinds else [])]
+    fits = F.lit(False)
+    for kind in kinds:
+        fits = fits | is_accepted(kind)
+    return distinct_events(log.filter(F.col("code").isin(codes)).filter(fits))
+
+
 def route_column(kind: Column = None) -> tuple[Column, Column]:
     """(route, reason) for an event with the given applied kind."""
     kind = applied_kind() if kind is None else kind
@@ -89,8 +102,7 @@ def rejected_events(log: DataFrame) -> DataFrame:
 
 def tweet_events(log: DataFrame) -> DataFrame:
     """Accepted tweet and retweet events with the fields reach needs."""
-    return (distinct_events(log).filter(is_accepted(TWEET))
-            .select("seq", "msg", "ts", "id"))
+    return accepted(log, TWEET).select("seq", "msg", "ts", "id")
 
 
 def event_counts(log: DataFrame) -> DataFrame:

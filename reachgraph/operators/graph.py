@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachgraph.operators.events import applied_kind, distinct_events, is_accepted
+from reachgraph.operators.events import accepted, applied_kind, distinct_events
 from reachgraph.operators.joins import (DEFAULT_FAN, DEFAULT_MIN_SHARE, hot_keys,
                                         live_at, spread_join)
 from reachgraph.schema import DEL_USER, FOLLOW, TWEET, UNFOLLOW, USER
@@ -83,7 +83,7 @@ class EventGraph:
     @cached_property
     def user_changes(self) -> DataFrame:
         """Accepted user and del_user events with a flag for state changes."""
-        ud = self.events.filter(is_accepted(USER) | is_accepted(DEL_USER)).select(
+        ud = accepted(self.log, USER, DEL_USER).select(
             F.col("id").alias("user_id"), "seq", "name",
             (applied_kind() == USER).alias("_add"))
         w = Window.partitionBy("user_id").orderBy("seq")
@@ -102,7 +102,7 @@ class EventGraph:
     @cached_property
     def user_registry(self) -> DataFrame:
         """user_id, name, first_seq: first accepted addition of every id."""
-        return (self.events.filter(is_accepted(USER))
+        return (accepted(self.log, USER)
                 .groupBy(F.col("id").alias("user_id"))
                 .agg(F.min_by(F.struct("name", "seq"), "seq").alias("_first"))
                 .select("user_id", F.col("_first.name").alias("name"),
@@ -123,7 +123,7 @@ class EventGraph:
     @cached_property
     def edge_events(self) -> DataFrame:
         """Accepted follow and unfollow events with both users' lives (or nulls)."""
-        ee = self.events.filter(is_accepted(FOLLOW) | is_accepted(UNFOLLOW)).select(
+        ee = accepted(self.log, FOLLOW, UNFOLLOW).select(
             "seq", "code", "follower_id", "followed_id",
             (F.col("code") == FOLLOW).alias("_follow"))
         ee = self._attach_life(ee, "follower_id", "lf")
@@ -164,7 +164,7 @@ class EventGraph:
     @cached_property
     def tweets(self) -> DataFrame:
         """Accepted tweet events with their id's message id, first time and seq."""
-        tw = self.events.filter(is_accepted(TWEET)).select(
+        tw = accepted(self.log, TWEET).select(
             "seq", F.col("id").alias("tweet_id"), "user_id", "ts", "msg", "code")
         first = self.tweet_index.select("tweet_id", "msg_id", F.col("ts").alias("first_ts"),
                                         "first_seq")
@@ -173,7 +173,7 @@ class EventGraph:
     @cached_property
     def registry(self) -> DataFrame:
         """tweet_id, msg, ts, user_id, first_seq: the first event of every id."""
-        tw = self.events.filter(is_accepted(TWEET)).select(
+        tw = accepted(self.log, TWEET).select(
             F.col("id").alias("tweet_id"), "seq", "msg", "ts", "user_id")
         return (tw.groupBy("tweet_id")
                 .agg(F.min_by(F.struct("msg", "ts", "user_id", "seq"), "seq").alias("_f"))

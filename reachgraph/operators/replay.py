@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.operators.events import applied_kind, distinct_events
+from reachgraph.session import work_root
 from reachgraph.operators.graph import EventGraph
 from reachgraph.schema import DEL_USER, EVENT_COLUMNS, EVENT_SCHEMA, FOLLOW, USER
 
@@ -59,7 +60,7 @@ def merge_after_cut(spark, log: DataFrame, cut: int, state_path: str) -> dict:
             "views": spark.read.parquet(os.path.join(state_path, "views")).unionByName(views)}
 
 
-def replay_skipping_blocked_deletes(log: DataFrame, max_rounds: int = 1000) -> EventGraph:
+def replay_skipping_blocked_deletes(log: DataFrame) -> EventGraph:
     """The graph when a delete of a user who still has edges is refused and skipped.
 
     Skipping a delete keeps a user and its edges alive, which can block later
@@ -72,10 +73,10 @@ def replay_skipping_blocked_deletes(log: DataFrame, max_rounds: int = 1000) -> E
     events = distinct_events(log)
     deletes = events.filter((applied_kind() == DEL_USER) & F.col("id").isNotNull()).select("seq")
     skipped = deletes.limit(0)
-    for _ in range(max_rounds):
+    work_root(log.sparkSession)  # checkpoints go to the shared folder
+    while True:
         g = EventGraph(events.join(skipped, "seq", "left_anti"))
         blocked = g.blocked_deletes.select("seq").checkpoint(eager=True)
         if blocked.isEmpty():
             return g
         skipped = skipped.unionByName(blocked).checkpoint(eager=True)
-    raise RuntimeError("refused deletes did not settle")

@@ -13,6 +13,7 @@ from reachgraph.operators import events as ev
 from reachgraph.operators.graph import EventGraph
 from reachgraph.sources.tables import (read_audience_requests, read_event_log,
                                        read_report_frames)
+from reachgraph.session import scratch_path
 
 
 def graph_of(spark: SparkSession, data_dir: str) -> EventGraph:
@@ -21,7 +22,10 @@ def graph_of(spark: SparkSession, data_dir: str) -> EventGraph:
 
 # -- events ------------------------------------------------------------------
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.route_events(read_event_log(spark, data_dir))
+    """The route of each event; rejected ones are also stored, with all their fields."""
+    log = read_event_log(spark, data_dir)
+    ev.rejected_events(log).write.parquet(scratch_path(spark, "quarantine"))
+    return ev.route_events(log)
 
 
 def tweet_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +54,15 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- graph tables --------------------------------------------------------------
 def view_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_of(spark, data_dir).view_log
+    """Every view of the log. The tables of the graph are stored side by side; this is the views table."""
+    log = read_event_log(spark, data_dir)
+    g = EventGraph(log)
+    root = scratch_path(spark, "graph")
+    tables = {"user_history": g.lives, "follow_history": g.follow_history, "tweets": g.registry,
+              "tweeted": g.authorship, "rejected": ev.rejected_events(log), "views": g.view_log}
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/views")
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachgraph.operators import text
 from reachgraph.sources import files, publish, records
 from reachgraph.sources.tables import read_chunk_lines, read_event_log, read_event_records
+from reachgraph.session import scratch_path
 
 
 def decode_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +23,18 @@ def event_file_ingest(spark: SparkSession, data_dir: str, prefix: str = "x") ->
 
 
 def event_publish(spark: SparkSession, data_dir: str, key: str = "events") -> DataFrame:
-    return publish.event_records(read_event_log(spark, data_dir), key)
+    """The log as topic records in order, written to the work folder and returned."""
+    records = publish.event_records(read_event_log(spark, data_dir), key)
+    publish.publish_records(records, scratch_path(spark, "topic"))
+    return records
 
 
 def event_chunk_export(spark: SparkSession, data_dir: str, size: int = 10000,
                        codes: list[str] | None = None) -> DataFrame:
-    return publish.event_chunks(read_event_log(spark, data_dir), size, codes)
+    """The log in chunks of ``size`` events, one folder each in the work folder, and as rows."""
+    chunks = publish.event_chunks(read_event_log(spark, data_dir), size, codes)
+    publish.write_chunks(chunks, scratch_path(spark, "chunks"))
+    return chunks
 
 
 def line_counts(spark: SparkSession, data_dir: str, directory: str = "") -> DataFrame:

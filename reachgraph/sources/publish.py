@@ -54,9 +54,9 @@ def event_chunks(log: DataFrame, size: int = 10000, codes: list[str] | None = No
                            "position", "seq", "line")
 
 
-def write_chunks(chunks: DataFrame, path: str, digits: int = 6) -> None:
-    """Writes one folder per chunk, ``chunk=000000`` style, lines in ascending seq."""
-    named = chunks.withColumn("chunk", F.lpad(F.col("chunk").cast("string"), digits, "0"))
+def write_chunks(chunks: DataFrame, path: str, digits: int = 12) -> None:
+    """Writes one folder per chunk, named by its zero-padded number, lines in ascending seq."""
+    named = chunks.withColumn("chunk", F.format_string(f"%0{digits}d", F.col("chunk")))
     (named.repartitionByRange("position").sortWithinPartitions("chunk", "position")
      .select("chunk", F.col("line").alias("value"))
      .write.mode("overwrite").partitionBy("chunk").text(path))

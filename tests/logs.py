@@ -11,18 +11,16 @@ def ev(seq, code, id=None, ts=None, name=None, follower_id=None, followed_id=Non
     return (seq, code, id, ts, name, follower_id, followed_id, msg, user_id, original_user_id)
 
 
-# A small end-to-end log: five users, five follows and two tweets of one text.
+# Two texts, one of them told by two people.
 SMALL_LOG = [
-    ev(1, "user", 101, 10, "one"), ev(2, "user", 101, 10, "one"), ev(3, "user", 102, 10, "two"),
-    ev(4, "user", 103, 10, "three"), ev(5, "user", 104, 10, "four"),
-    ev(6, "user", 105, 10, "five"),
-    ev(7, "follow", 100, 11, follower_id=102, followed_id=101),
-    ev(8, "follow", 101, 11, follower_id=103, followed_id=101),
-    ev(9, "follow", 102, 11, follower_id=104, followed_id=101),
-    ev(10, "follow", 103, 11, follower_id=104, followed_id=102),
-    ev(11, "follow", 104, 11, follower_id=105, followed_id=102),
-    ev(12, "tweet", 100, 13, msg="we love big data", user_id=101),
-    ev(13, "tweet", 101, 14, msg="we love big data", user_id=102),
+    ev(1, "user", 7, 1, "Ada"), ev(2, "user", 8, 2, "Ben"), ev(3, "user", 9, 3, "Cy"),
+    ev(4, "user", 12, 4, "Dee"),
+    ev(5, "follow", 501, 5, follower_id=8, followed_id=7),
+    ev(6, "follow", 502, 6, follower_id=9, followed_id=7),
+    ev(7, "follow", 503, 7, follower_id=12, followed_id=9),
+    ev(8, "tweet", 70, 20, msg="rain again", user_id=7),
+    ev(9, "tweet", 71, 35, msg="rain again", user_id=9),
+    ev(10, "tweet", 72, 40, msg="late bus", user_id=7),
 ]
 
 # Edge cases of point-in-time behaviour; ts equals seq.

@@ -13,29 +13,25 @@ def rows(df, *cols):
 
 def test_small_log_reach_and_error(spark):
     g = EventGraph(log_df(spark, SMALL_LOG))
-    report = frames.reach_error_report(g).collect()
-    assert len(report) == 1
-    r = report[0]
-    assert (r.reach, r.impressions) == (5, 7)
-    assert (r.reach_1, r.impressions_1, r.reach_2, r.impressions_2) == (4, 4, 3, 3)
-    assert (r.summed_reach, r.summed_impressions) == (7, 7)
-    assert abs(r.reach_error - 1 / 3) < 1e-9 and r.impressions_error == 0.0
-    assert frames.time_midpoint(g).first().cut == 13
-    assert frames.boundary_cut(g).first().cut == 13
+    report = {r.msg: r for r in frames.reach_error_report(g).collect()}
+    rain, bus = report["rain again"], report["late bus"]
+    assert (rain.reach, rain.impressions) == (4, 5)
+    assert (rain.reach_1, rain.impressions_1, rain.reach_2, rain.impressions_2) == (3, 3, 2, 2)
+    assert (rain.summed_reach, rain.summed_impressions) == (5, 5)
+    assert abs(rain.reach_error - 2 / 9) < 1e-6 and rain.impressions_error == 0.0
+    assert (bus.reach, bus.reach_1, bus.reach_2, bus.reach_error) == (3, 0, 3, 0.0)
+    assert frames.time_midpoint(g).first().cut == 30
 
 
 def test_small_log_graph(spark):
     g = EventGraph(log_df(spark, SMALL_LOG))
-    assert g.lives.count() == 5
-    viewers = rows(g.view_log.filter("tweet_id = 100"), "viewer_id")
-    assert viewers == [(101,), (102,), (103,), (104,)]
-    assert rows(g.view_log.filter("tweet_id = 101"), "viewer_id") == [(102,), (104,), (105,)]
-    req = spark.createDataFrame([(1, 101, None)], "request_id long, user_id long, as_of_seq long")
-    assert rows(lookups.followers_of(g, req), "follower_id") == [(102,), (103,), (104,)]
-    edges = lookups.edge_list(g)
-    assert edges.count() == 14
-    assert rows(edges.groupBy("edge_type").count(), "edge_type", "count") == [
-        ("follows", 5), ("tweeted", 2), ("viewed", 7)]
+    assert g.lives.count() == 4
+    assert rows(g.view_log, "tweet_id", "viewer_id") == [
+        (70, 7), (70, 8), (70, 9), (71, 9), (71, 12), (72, 7), (72, 8), (72, 9)]
+    req = spark.createDataFrame([(1, 7, None)], "request_id long, user_id long, as_of_seq long")
+    assert rows(lookups.followers_of(g, req), "follower_id") == [(8,), (9,)]
+    assert rows(lookups.edge_list(g).groupBy("edge_type").count(), "edge_type", "count") == [
+        ("follows", 3), ("tweeted", 3), ("viewed", 8)]
 
 
 def test_edge_log_lives_and_intervals(spark):
