@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,35 +46,28 @@ def self_follows(g: EventGraph) -> DataFrame:
             .select(F.col("follower_id").alias("user_id"), "valid_from", "valid_to"))
 
 
-AUDITS = ("rows", "events", "copies", "rejected", "dropped_follows", "orphan_tweets",
-          "blocked_deletes", "late_events", "repeat_follows", "absent_unfollows",
-          "repeated_tweet_ids", "self_follows")
-
-
 def log_health_audit(g: EventGraph) -> DataFrame:
-    """audit, n: one row per data-quality count of the log, zeros included."""
-    def n(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("audit"), "n")
-
-    ignored = ignored_edge_events(g)
+    """audit, n: one row per data-quality count of the log, zeros included.
+
+    Counts that need the same table come from one aggregate over it.
+    """
+    route, _ = ev.route_column()
+    follow, changed = F.col("_follow"), F.col("_changed")
+    per_event = g.log.groupBy("seq").agg(F.count(F.lit(1)).alias("stored"), F.max(route == "reject").alias("rejected"))
+    log = per_event.agg(F.coalesce(F.sum("stored"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("events"),
+                        F.count_if("rejected").alias("rejected"))
+    live = F.col("lf_from").isNotNull() & F.col("ld_from").isNotNull()
+    edges = g.edge_events.agg(F.count_if(follow & ~live).alias("dropped_follows"), F.count_if(~follow).alias("_unfollows"))
+    changes = g.edge_changes.agg(
+        F.count_if(follow & ~changed).alias("repeat_follows"), F.count_if(~follow & changed).alias("_applied"),
+        F.count_if(follow & changed & (F.col("follower_id") == F.col("followed_id"))).alias("self_follows"))
     parts = [
-        n(g.log, "rows"),
-        n(g.events, "events"),
-        n(ev.route_events(g.log).filter(F.col("route") == "reject"), "rejected"),
-        n(dropped_follows(g), "dropped_follows"),
-        n(orphan_tweets(g), "orphan_tweets"),
-        n(g.blocked_deletes, "blocked_deletes"),
-        n(ev.late_events(g.log), "late_events"),
-        n(ignored.filter(F.col("kind") == "repeat_follow"), "repeat_follows"),
-        n(ignored.filter(F.col("kind") == "absent_unfollow"), "absent_unfollows"),
-        n(ev.duplicate_ids(g.log).filter(F.col("code") == "tweet"), "repeated_tweet_ids"),
-        n(self_follows(g), "self_follows"),
+        log.withColumn("copies", F.col("rows") - F.col("events")),
+        edges.crossJoin(changes).withColumn("absent_unfollows", F.col("_unfollows") - F.col("_applied"))
+        .drop("_unfollows", "_applied"),
+        g.tweet_lives.agg(F.count_if(F.col("al_from").isNull()).alias("orphan_tweets")),
+        g.blocked_deletes.agg(F.count(F.lit(1)).alias("blocked_deletes")),
+        ev.late_events(g.log).agg(F.count(F.lit(1)).alias("late_events")),
+        ev.duplicate_ids(g.log).agg(F.count_if(F.col("code") == "tweet").alias("repeated_tweet_ids")),
     ]
-    rows = g.log.agg(F.count(F.lit(1)).alias("_rows"))
-    events = g.events.agg(F.count(F.lit(1)).alias("_events"))
-    copies = rows.crossJoin(events).select(F.lit("copies").alias("audit"),
-                                           (F.col("_rows") - F.col("_events")).alias("n"))
-    out = copies
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, (p.unpivot([], p.columns, "audit", "n") for p in parts))

@@ -123,7 +123,7 @@ def kind_rank(code: Column | None = None) -> Column:
     return rank
 
 
-def order_events(log: DataFrame, bucket_rows: int | None = None) -> DataFrame:
+def order_events(log: DataFrame, slices: int | None = None) -> DataFrame:
     """Numbers a log that lacks positions by time, kind and content.
 
     Order: ts ascending (nulls last), kind rank, then id, name, follower_id,
@@ -133,8 +133,7 @@ def order_events(log: DataFrame, bucket_rows: int | None = None) -> DataFrame:
     order = [F.col("ts").asc_nulls_last(), F.col("_rank")] + [
         F.col(c).asc_nulls_first() for c in
         ["id", "name", "follower_id", "followed_id", "msg", "user_id", "original_user_id"]]
-    kwargs = {"bucket_rows": bucket_rows} if bucket_rows else {}
-    numbered = with_positions(rows, "ts", order, **kwargs)
+    numbered = with_positions(rows, order, slices=slices)
     return numbered.select("position", *[c for c in EVENT_COLUMNS if c != "seq"])
 
 

@@ -101,7 +101,7 @@ def synthetic_log(spark: SparkSession, n_users: int, mean: float = 40.0, dev: fl
     follows = generate_follows(users, mean, dev, seed)
     tweets = generate_tweets(users, per_user, messages, seed)
     from reachgraph.operators.ordering import with_positions
-    numbered = with_positions(follows, "followed_id", [F.col("followed_id"), F.col("k")],
+    numbered = with_positions(follows, [F.col("followed_id"), F.col("k")],
                               name="_pos", start=0)
     n_follows = numbered.agg(F.count(F.lit(1)).alias("_f"))
     follow_events = numbered.select(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachgraph.operators.events import accepted, applied_kind, distinct_events
-from reachgraph.operators.joins import (DEFAULT_FAN, DEFAULT_MIN_SHARE, hot_keys,
+from reachgraph.operators.joins import (DEFAULT_MIN_SHARE, PIECE_ROWS, hot_keys,
                                         live_at, spread_join)
 from reachgraph.schema import DEL_USER, FOLLOW, TWEET, UNFOLLOW, USER
 
@@ -44,11 +44,11 @@ class EventGraph:
     """
 
     def __init__(self, log: DataFrame, salted: bool = True,
-                 min_share: float = DEFAULT_MIN_SHARE, fan: int = DEFAULT_FAN):
+                 min_share: float = DEFAULT_MIN_SHARE, piece_rows: int = PIECE_ROWS):
         self.log = log
         self.salted = salted
         self.min_share = min_share
-        self.fan = fan
+        self.piece_rows = piece_rows
 
     # -- inputs -----------------------------------------------------------
     @cached_property
@@ -72,10 +72,10 @@ class EventGraph:
             F.struct(F.lit("user").alias("g"), F.col("user_id").alias("k")),
             F.struct(F.lit("msg").alias("g"),
                      F.when(F.col("msg").isNotNull(), F.xxhash64("msg")).alias("k")))).alias("x"))
-        return hot_keys(keys.select("x.g", "x.k"), "k", self.min_share, group="g")
+        return hot_keys(keys.select("x.g", "x.k"), "k", self.min_share, self.piece_rows, group="g")
 
     @cached_property
-    def hot(self) -> list | None:
+    def hot(self) -> dict[int, list] | None:
         """User ids that carry a large share of follows or tweets."""
         return self._hot.get("user") if self.salted else None
 
@@ -116,7 +116,7 @@ class EventGraph:
         cond = (lambda l, r: live_at(F.col("seq"), F.col(f"{prefix}_from"),
                                      F.col(f"{prefix}_to")))
         joined = spread_join(df, key, life, f"_{prefix}_user", cond, self.hot,
-                             how="left", fan=self.fan, spread_by=["seq"])
+                             how="left", spread_by=["seq"])
         return joined.drop(f"_{prefix}_user")
 
     # -- follows ----------------------------------------------------------
@@ -198,10 +198,15 @@ class EventGraph:
         named = self.messages.select(F.col("msg").alias("_m_msg"), "msg_id",
                                      F.xxhash64("msg").alias("_m_mh"))
         same_text = lambda l, r: F.col("msg") == F.col("_m_msg")
-        return (spread_join(reg, "_mh", named, "_m_mh", same_text, hot, fan=self.fan,
+        return (spread_join(reg, "_mh", named, "_m_mh", same_text, hot,
                             spread_by=["tweet_id"])
                 .drop("_m_msg", "_mh", "_m_mh"))
 
+    @cached_property
+    def tweet_lives(self) -> DataFrame:
+        """seq and user_id of accepted tweets with the author's life (al_from), if any."""
+        return self._attach_life(accepted(self.log, TWEET).select("seq", "user_id"), "user_id", "al")
+
     @cached_property
     def authored(self) -> DataFrame:
         """Tweet events left-joined to the author's life at their seq (al_from)."""
@@ -230,7 +235,7 @@ class EventGraph:
                                    F.col("valid_to").alias("_iv_to"), "lf_from")
         cond = lambda l, r: live_at(F.col("seq"), F.col("_iv_from"), F.col("_iv_to"))
         fanned = spread_join(iv, "followed_id", tw, "user_id", cond, self.hot,
-                             fan=self.fan, spread_by=["follower_id", "_iv_from"])
+                             spread_by=["follower_id", "_iv_from"])
         follow = fanned.select(F.col("follower_id").alias("viewer_id"), "tweet_id", "ts", "seq",
                                F.lit("follow").alias("via"), F.col("lf_from").alias("viewer_life"),
                                F.col("user_id").alias("author_id"), "msg_id", "first_ts", "code")
@@ -248,8 +253,14 @@ class EventGraph:
         cut_edges = (self.intervals.filter(F.col("valid_to").isNotNull())
                      .select(F.explode(F.array("follower_id", "followed_id")).alias("user_id"),
                              "valid_to").distinct())
-        seen = (self.views.select(F.col("viewer_id").alias("user_id"),
-                                  F.col("viewer_life").alias("valid_from")).distinct())
+        # A view exists once a follow has met one tweet; no need to list them all.
+        tweeted = self.tweet_lives.filter(F.col("al_from").isNotNull())
+        cond = lambda l, r: live_at(F.col("seq"), F.col("valid_from"), F.col("valid_to"))
+        watched = spread_join(self.intervals, "followed_id", tweeted.select("seq", "user_id"), "user_id",
+                              cond, self.hot, how="left_semi", spread_by=["follower_id", "valid_from"])
+        seen = (tweeted.select("user_id", F.col("al_from").alias("valid_from"))
+                .unionByName(watched.select(F.col("follower_id").alias("user_id"),
+                                            F.col("lf_from").alias("valid_from"))))
         by_edge = ended.join(cut_edges, ["user_id", "valid_to"], "left_semi")
         by_view = ended.join(seen, ["user_id", "valid_from"], "left_semi")
         return (by_edge.unionByName(by_view).select("user_id", F.col("valid_to").alias("seq"))

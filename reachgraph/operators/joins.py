@@ -2,12 +2,12 @@
 
 One account can be the followed side of a large share of all follows, so a
 plain hash join on user id sends that share to a single task. ``hot_keys``
-finds ids that hold at least ``min_share`` of the rows; there can be at most
-``1 / min_share`` of them, so the list travels with the plan as a literal set. ``spread_join`` then
-spreads the rows of a hot id over ``fan`` salted sub-keys on the large side
-and copies the matching small-side rows once per sub-key. Cold ids keep a
-single sub-key and join as usual. Adaptive skew handling stays on as a
-second line of defence.
+finds ids that hold at least ``min_share`` of the rows and more than one task
+should take; there can be at most ``1 / min_share`` of them, so the list travels
+with the plan as literal sets. ``spread_join`` then spreads the rows of a hot id
+over salted sub-keys on the large side, as many as its rows ask for, and copies
+the matching small-side rows once per sub-key. Cold ids keep a single sub-key
+and join as usual. Adaptive skew handling stays on as a second line of defence.
 """
 
 from __future__ import annotations
@@ -16,14 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MIN_SHARE = 0.001
-DEFAULT_FAN = 32
+# Rows of one key that a task takes; a key with more is spread.
+PIECE_ROWS = 250_000
 
 
 def hot_keys(keys: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE,
-             group: str | None = None) -> dict:
-    """Values of ``key`` holding at least min_share of the rows of their group.
+             piece_rows: int = PIECE_ROWS, group: str | None = None) -> dict:
+    """Values of ``key`` to spread, by the number of sub-keys that each needs.
 
-    Returns {group value: [hot key values]} ({None: [...]} without ``group``).
+    They hold at least ``min_share`` of the rows of their group and ``piece_rows``
+    or more. Returns {group value: {sub-keys: [key values]}}, with the group None
+    without ``group``. Sub-keys are a power of two, so there are few such sets.
     There are at most ``1 / min_share`` hot values per group, so the lists are
     small by construction and safe to bring to the driver and ship with the
     plan. Counting is a partial aggregate, so a hot value never meets one task.
@@ -33,24 +36,25 @@ def hot_keys(keys: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE,
                .agg(F.count(F.lit(1)).alias("_rows")))
     total = per_key.groupBy("_group").agg(F.sum("_rows").alias("_total"))
     hot = (per_key.join(F.broadcast(total), "_group")
-           .filter(F.col("_rows") >= F.col("_total") * F.lit(min_share))
-           .select("_group", key))
+           .filter((F.col("_rows") >= F.col("_total") * F.lit(min_share)) & (F.col("_rows") >= piece_rows))
+           .select("_group", key, "_rows"))
     out: dict = {}
-    for row in hot.collect():
-        out.setdefault(row[0], []).append(row[1])
+    for group_value, value, rows in hot.collect():
+        fan = 2 ** max(1, (-(-rows // piece_rows) - 1).bit_length())
+        out.setdefault(group_value, {}).setdefault(fan, []).append(value)
     return out
 
 
 def spread_join(large: DataFrame, large_key: str, small: DataFrame, small_key: str,
-                condition, hot: list | None, how: str = "inner",
-                fan: int = DEFAULT_FAN, spread_by: list[str] | None = None) -> DataFrame:
+                condition, hot: dict[int, list] | None, how: str = "inner",
+                spread_by: list[str] | None = None) -> DataFrame:
     """large JOIN small ON large_key = small_key AND condition, hot keys salted.
 
     ``condition`` is a function of (large, small) DataFrames returning a
-    Column, or None. ``hot`` lists the key values to spread (see
-    ``hot_keys``). ``spread_by`` are large-side columns hashed to pick a
-    row's sub-key (default: all of them). ``how`` is 'inner' or 'left'
-    (rows of ``large`` are kept).
+    Column, or None. ``hot`` has the key values to spread by their
+    number of sub-keys (see ``hot_keys``). ``spread_by`` are large-side columns hashed to pick a
+    row's sub-key (default: all of them). ``how`` is 'inner', 'left'
+    (rows of ``large`` are kept) or 'left_semi'.
     """
     if not hot:
         cond = large[large_key] == small[small_key]
@@ -58,12 +62,14 @@ def spread_join(large: DataFrame, large_key: str, small: DataFrame, small_key: s
             cond = cond & condition(large, small)
         return large.join(small, cond, how)
     cols = spread_by or large.columns
-    big = large.withColumn(
-        "_salt", F.when(F.col(large_key).isin(hot), F.pmod(F.xxhash64(*cols), F.lit(fan)))
-        .otherwise(F.lit(0)))
-    copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(fan - 1))).otherwise(
-        F.array(F.lit(0)))
-    little = small.withColumn("_salt_r", F.explode(copies))
+
+    def fan_of(key: str) -> Column:
+        fan = F.lit(1)
+        for sub_keys, values in hot.items():
+            fan = F.when(F.col(key).isin(values), F.lit(sub_keys)).otherwise(fan)
+        return fan
+    big = large.withColumn("_salt", F.pmod(F.xxhash64(*cols), fan_of(large_key)).cast("int"))
+    little = small.withColumn("_salt_r", F.explode(F.sequence(F.lit(0), fan_of(small_key) - 1)))
     cond = (big[large_key] == little[small_key]) & (big["_salt"] == little["_salt_r"])
     if condition is not None:
         cond = cond & condition(big, little)

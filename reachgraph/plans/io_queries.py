@@ -19,7 +19,9 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_file_ingest(spark: SparkSession, data_dir: str, prefix: str = "x") -> DataFrame:
-    return files.ingest_event_lines(read_chunk_lines(spark, data_dir), prefix).events
+    """Events of one kind of file; rejected lines and the line counts are stored beside them."""
+    found = files.ingest_event_lines(read_chunk_lines(spark, data_dir), prefix)
+    return files.store_ingest(found, scratch_path(spark, "ingest"))
 
 
 def event_publish(spark: SparkSession, data_dir: str, key: str = "events") -> DataFrame:

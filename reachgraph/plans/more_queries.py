@@ -21,12 +21,14 @@ def _middle_seq(log: DataFrame) -> int:
 
 
 def incremental_graph_merge(spark: SparkSession, data_dir: str, c: int | None = None) -> DataFrame:
-    """Saves graph state at cut c (default: the middle seq), merges the rest, returns follows."""
+    """Saves graph state at cut c (default: the middle seq), merges the rest, stores all merged tables, returns follows."""
     log = read_event_log(spark, data_dir)
     cut = _middle_seq(log) if c is None else c
     state = scratch_path(spark, "graph_state")
     replay.save_graph_state(log, cut, state)
-    return replay.merge_after_cut(spark, log, cut, state)["follow_history"]
+    for name, table in replay.merge_after_cut(spark, log, cut, state).items():
+        table.write.parquet(f"{state}/merged/{name}")
+    return spark.read.parquet(f"{state}/merged/follow_history")
 
 
 def skip_blocked_deletes_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,9 @@ def stream_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "msg string, viewer_id bigint, ts bigint, seq bigint"
     views = spark.readStream.schema(schema).parquet(graph.message_views_dir())
     root = scratch_path(spark, "daily_reach_stream")
-    query = (counters.daily_reach_stream(views).writeStream.outputMode("append")
+    query = (counters.first_daily_views(views).writeStream.outputMode("append")
              .format("parquet").option("path", root + "/out")
              .option("checkpointLocation", root + "/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(root + "/out")
+    return counters.daily_reach(spark.read.parquet(root + "/out"))

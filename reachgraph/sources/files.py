@@ -55,6 +55,14 @@ def ingest_event_lines(lines: DataFrame, prefix: str = "x") -> IngestResult:
     return IngestResult(events.select("path", "line_no", *EVENT_COLUMNS), quarantine, counts)
 
 
+def store_ingest(found: IngestResult, path: str) -> DataFrame:
+    """Writes ``events``, ``quarantine`` and ``counts`` under ``path``; returns the stored events."""
+    found.events.write.parquet(f"{path}/events")
+    found.quarantine.write.parquet(f"{path}/quarantine")
+    found.counts.write.json(f"{path}/counts")
+    return found.events.sparkSession.read.schema(found.events.schema).parquet(f"{path}/events")
+
+
 def read_text_lines(spark, path_glob: str) -> DataFrame:
     """path, value for every line of the files matching a glob (no line numbers)."""
     return (spark.read.text(path_glob)

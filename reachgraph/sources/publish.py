@@ -3,16 +3,22 @@
 A record's value is one JSON object holding the row's non-null columns, so
 decoding it gives the row back. Order is carried by a position computed in
 parallel (see ``operators.ordering``), never by a single writer task.
+
+    python -m reachgraph.sources.publish <data_dir> <sink_dir> <key>
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachgraph.operators.events import distinct_events
 from reachgraph.operators.ordering import with_positions
 from reachgraph.schema import EVENT_COLUMNS
+from reachgraph.session import build_session
+from reachgraph.sources.tables import read_event_log
 
 
 def event_json(columns=EVENT_COLUMNS) -> F.Column:
@@ -23,7 +29,7 @@ def event_json(columns=EVENT_COLUMNS) -> F.Column:
 def event_records(log: DataFrame, key: str = "events") -> DataFrame:
     """position, seq, key, value: one record per distinct seq, numbered from 1."""
     rows = distinct_events(log).select("seq", event_json().alias("value"))
-    numbered = with_positions(rows, "seq", [F.col("seq")], name="position", start=1)
+    numbered = with_positions(rows, [F.col("seq")], start=1)
     return numbered.select("position", "seq", F.lit(key).alias("key"), "value")
 
 
@@ -49,7 +55,7 @@ def event_chunks(log: DataFrame, size: int = 10000, codes: list[str] | None = No
     if codes is not None:
         rows = rows.filter(F.col("code").isin(*codes))
     rows = rows.select("seq", event_json().alias("line"))
-    numbered = with_positions(rows, "seq", [F.col("seq")], name="position", start=0)
+    numbered = with_positions(rows, [F.col("seq")], start=0)
     return numbered.select(F.floor(F.col("position") / F.lit(size)).cast("long").alias("chunk"),
                            "position", "seq", "line")
 
@@ -60,3 +66,15 @@ def write_chunks(chunks: DataFrame, path: str, digits: int = 12) -> None:
     (named.repartitionByRange("position").sortWithinPartitions("chunk", "position")
      .select("chunk", F.col("line").alias("value"))
      .write.mode("overwrite").partitionBy("chunk").text(path))
+
+
+def main(argv: list[str]) -> None:
+    if len(argv) != 4:
+        raise SystemExit("usage: python -m reachgraph.sources.publish <data_dir> <sink_dir> <key>")
+    spark = build_session("publish_events")
+    publish_records(event_records(read_event_log(spark, argv[1]), argv[3]), argv[2])
+    spark.stop()
+
+
+if __name__ == "__main__":
+    main(sys.argv)

@@ -88,14 +88,17 @@ def line_count_stream(lines: DataFrame) -> DataFrame:
             .orderBy("line"))
 
 
-def daily_reach_stream(message_views: DataFrame, lateness: str = "1 day") -> DataFrame:
-    """Event-time daily reach per message, with a watermark on the view's day.
+def first_daily_views(message_views: DataFrame, lateness: str = "1 day") -> DataFrame:
+    """The first view of each message by each viewer on each UTC day, as it arrives.
 
-    Views later than the watermark are dropped; a day's row is emitted in
-    append mode once the watermark passes the end of that day.
+    Views later than the watermark are dropped, and so is the memory of days
+    before it. First views come out at once, so the newest day is never missing.
     """
-    timed = (message_views.withColumn("event_time", F.timestamp_micros("ts"))
-             .withColumn("day", F.date_trunc("day", F.col("event_time")))
-             .withWatermark("day", lateness))
-    once = timed.dropDuplicates(["msg", "viewer_id", "day"])
-    return once.groupBy("msg", "day").agg(F.count(F.lit(1)).alias("reach"))
+    day = F.date_trunc("day", F.timestamp_micros("ts"))
+    return (message_views.select("msg", "viewer_id", day.alias("day")).withWatermark("day", lateness)
+            .dropDuplicates(["msg", "viewer_id", "day"]))
+
+
+def daily_reach(first_views: DataFrame) -> DataFrame:
+    """msg, day, reach from the stored output of ``first_daily_views``."""
+    return first_views.groupBy("msg", "day").agg(F.count(F.lit(1)).alias("reach"))

@@ -9,12 +9,16 @@ created it (an add at each life's start, a follow at each interval's start)
 and replayed together with the batch, so batch and stream share one logic.
 
 Records are late when their seq is not greater than that of every earlier
-record (by offset); this covers redeliveries. The greatest seq seen so far
+accepted record (by offset); this covers redeliveries. The greatest applied seq
 is committed with each batch, so lateness carries across batches.
+
+    python -m reachgraph.streaming.graph_stream <source_dir> <state_dir> <checkpoint>
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +26,7 @@ from pyspark.sql import types as T
 from reachgraph.operators.events import route_column
 from reachgraph.operators.graph import EventGraph
 from reachgraph.operators.ordering import with_prior_max
+from reachgraph.session import build_session
 from reachgraph.schema import EVENT_COLUMNS, EVENT_SCHEMA, FOLLOW, RECORD_SCHEMA, USER, VIEW_SCHEMA
 from reachgraph.sources.records import decode_payloads
 from reachgraph.streaming.ledger import BatchLedger
@@ -54,11 +59,11 @@ def classify_records(records: DataFrame, high_seq) -> DataFrame:
     with_seq = dec.filter(F.col("well_formed") & F.col("seq").isNotNull())
     others = dec.filter(~(F.col("well_formed") & F.col("seq").isNotNull())).withColumn(
         "_prior", F.lit(None).cast("long"))
-    ordered = with_prior_max(with_seq.withColumnRenamed("seq", "_seq"), "record_offset",
-                             "_seq", "_prior").withColumnRenamed("_seq", "seq")
+    _, why = route_column()
+    ordered = with_prior_max(with_seq.withColumn("_applies", F.when(why.isNull(), F.col("seq"))),
+                             "record_offset", "_applies", "_prior").drop("_applies")
     dec = ordered.unionByName(others)
     bar = F.greatest(F.col("_prior"), F.lit(high_seq).cast("long"))
-    route, why = route_column()
     reason = (F.when(~F.col("well_formed"), F.lit("malformed"))
               .when(F.col("seq").isNull(), F.lit("no_seq"))
               .when(bar.isNotNull() & (F.col("seq") <= bar), F.lit("late"))
@@ -111,8 +116,7 @@ class GraphStream:
         ledger.write("registry", batch_id, fresh.select(*REGISTRY_SCHEMA.fieldNames()))
         if self.totals:
             self._update_totals(batch_id, prev)
-        seen = classified.filter(F.col("reason").isNull() | F.col("reason").isin(
-            "unknown_code", "missing_field")).agg(F.max("seq")).first()[0]
+        seen = accepted.agg(F.max("seq")).first()[0]
         known_seqs = [x for x in (high, seen) if x is not None]
         ledger.commit(batch_id, max(known_seqs) if known_seqs else None)
 
@@ -185,3 +189,15 @@ def batch_views(records: DataFrame) -> DataFrame:
     """The views the stream must end with, computed in one batch over all records."""
     accepted = classify_records(records, None).filter(F.col("reason").isNull())
     return EventGraph(accepted.select(*EVENT_COLUMNS)).view_log
+
+
+def main(argv: list[str]) -> None:
+    if len(argv) != 4:
+        raise SystemExit("usage: python -m reachgraph.streaming.graph_stream <source_dir> <state_dir> <checkpoint>")
+    spark = build_session("graph_stream")
+    run_graph_stream(spark, record_stream(spark, argv[1]), argv[2], argv[3], available_now=False)
+    spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main(sys.argv)

@@ -77,7 +77,7 @@ def test_edge_log_audits(spark):
 def test_salting_does_not_change_results(spark):
     plain = EventGraph(log_df(spark, EDGE_LOG), salted=False)
     # Every user counts as hot with a tiny share, so every join is salted.
-    salted = EventGraph(log_df(spark, EDGE_LOG), salted=True, min_share=1e-9, fan=3)
+    salted = EventGraph(log_df(spark, EDGE_LOG), salted=True, min_share=1e-9, piece_rows=1)
     cols = ["viewer_id", "tweet_id", "ts", "seq", "via"]
     assert rows(plain.view_log, *cols) == rows(salted.view_log, *cols)
     assert rows(reach.message_metrics(plain), "msg", "reach", "impressions") == rows(

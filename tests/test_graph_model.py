@@ -44,7 +44,7 @@ def random_log(seed, n=90, users=7):
 
 def compare(spark, rows):
     model = replay(rows)
-    g = EventGraph(log_df(spark, rows), salted=True, min_share=0.05, fan=3)
+    g = EventGraph(log_df(spark, rows), salted=True, min_share=0.05, piece_rows=3)
     assert sorted(tuple(r) for r in g.lives.collect()) == sorted(model["lives"])
     assert sorted(tuple(r) for r in g.follow_history.collect()) == sorted(model["intervals"])
     assert sorted(tuple(r) for r in g.view_log.collect()) == sorted(model["views"])

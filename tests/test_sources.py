@@ -95,6 +95,7 @@ def test_reach_report_csv_round_trip(spark, tmp_path):
     rows = EDGE_LOG + [
         (30, "user", 7, 30, "q", None, None, None, None, None),
         (31, "tweet", 40, 31, None, None, None, ' he said "hi", then left ', 7, None),
+        (32, "tweet", 41, 32, None, None, None, "", 7, None),
     ]
     g = EventGraph(log_df(spark, rows))
     report = report_rows(g)
