@@ -9,15 +9,17 @@ each shingle. Two sketches agree in a register with the probability Jaccard
 similarity of their texts.
 
 Sketches that agree in a whole band meet in a bucket. In a small bucket every
-text is compared with every other. A large one is not paired off: a few of its
-texts, drawn at random, ask all others. The sketches rule out most pairs, and
-whole texts decide on the rest, for a text of a large bucket on its closest
-askers. Similar texts share at least a third of the bands, so each text of a
-large class meets dozens of the class, and one link is enough to join it.
+text is compared with every other. In a large one a few texts, drawn at random,
+first ask all others, which joins most of a large class at a cost linear in its
+size. Texts of one class need no further comparison. Those that share a large
+bucket but no class are then compared too, so no pair of a bucket is left out.
+Sketches rule out most pairs and whole texts decide on the rest.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,11 +37,13 @@ REGISTERS = 127  # a prime, so that every step size visits all registers
 BANDS, ROWS = 25, 5
 ALL_ASK = 8  # texts of a bucket that are all compared with each other
 ASKERS = 2  # texts that ask all others of a larger bucket
-ANSWERS = 4  # of these questions that whole texts decide, for each text
-#: Below SIMILARITY by four standard errors of an estimate from 127 registers.
-LEAST_ESTIMATE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
+ANSWERS = 4  # closest pairs that whole texts decide first
+BITS = 4  # of each register that are kept to compare sketches
+#: Registers in which similar texts may differ: four standard errors above what is expected at SIMILARITY.
+DIFFER = (1 - SIMILARITY) * (1 - 2.0 ** -BITS)
+MOST_DIFFER = int(REGISTERS * DIFFER + 4 * (REGISTERS * DIFFER * (1 - DIFFER)) ** 0.5)
 
-SKETCH = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("registers", T.BinaryType())])
+SKETCH = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType()))])
 
 
 def sketch(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
@@ -71,8 +75,8 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
 
 @F.pandas_udf(SKETCH)
 def sketched(texts: pd.Series) -> pd.DataFrame:
-    """Band keys and the low 16 bits of the registers; null for texts without words."""
-    bands, registers = [], []
+    """Band keys, and the low bits of all registers, 64 to a number; null for texts without words."""
+    bands, bits = [], []
     for batch in batches(texts):
         hashes, owner = shingles(words_of(batch), SHINGLE, len(batch))
         held = sketch(hashes, owner, len(batch))
@@ -81,17 +85,18 @@ def sketched(texts: pd.Series) -> pd.DataFrame:
             keys = scramble(keys * BASE + held[:, row * BANDS:(row + 1) * BANDS])
         filled = np.bincount(owner, minlength=len(batch)) > 0
         bands += [k if f else None for k, f in zip(keys.view(np.int64), filled, strict=True)]
-        registers += [r.tobytes() if f else None for r, f in zip(held.astype(np.uint16), filled, strict=True)]
-    return pd.DataFrame({"bands": pd.Series(bands, dtype=object), "registers": pd.Series(registers, dtype=object)})
+        low = held[:, None, :] >> np.arange(BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+        packed = np.packbits(np.pad(low.astype(np.uint8), ((0, 0), (0, 0), (0, -REGISTERS % 64))), axis=2)
+        bits += [b if f else None for b, f in zip(packed.reshape(len(batch), -1).view(np.int64), filled, strict=True)]
+    return pd.DataFrame({"bands": pd.Series(bands, dtype=object), "bits": pd.Series(bits, dtype=object)})
 
 
-@F.pandas_udf(T.DoubleType())
-def estimated(left: pd.Series, right: pd.Series) -> pd.Series:
-    """The share of registers in which two sketches agree."""
-    if not len(left):
-        return pd.Series([], dtype="float64")
-    a, b = (np.frombuffer(b"".join(x), dtype=np.uint16).reshape(len(x), REGISTERS) for x in (left, right))
-    return pd.Series((a == b).mean(axis=1))
+def differing(left: str, right: str) -> Column:
+    """The number of registers in which two sketches differ."""
+    parts = -(-REGISTERS // 64)
+    changed = [reduce(Column.bitwiseOR, [F.get(left, F.lit(bit * parts + part)).bitwiseXOR(F.get(right, F.lit(bit * parts + part)))
+                                         for bit in range(BITS)]) for part in range(parts)]
+    return reduce(Column.__add__, map(F.bit_count, changed))
 
 
 @F.pandas_udf(T.DoubleType())
@@ -134,32 +139,68 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return corpus.store(one.select(F.monotonically_increasing_id().alias("node"), "key", "keep", "rows", "sketch.*"), "texts")
 
 
-def similar_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for every text that is similar to another one, directly or through others."""
-    banded = texts.select("node", F.explode("bands").alias("bucket"))
-    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    held = corpus.store(banded.join(sizes, "bucket").select("bucket", "node", (F.col("size") <= ALL_ASK).alias("small")), "buckets")
+def side(column: str, node: str, df: DataFrame) -> DataFrame:
+    return df.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
 
+
+def alike(likely: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs of ``likely`` (``node``, ``by``) whose whole texts are similar."""
+    wanted = likely.select("node").unionByName(likely.select(F.col("by").alias("node"))).distinct()
+    bodies = corpus.store(texts.select("node", F.col("keep._at").alias("_at")).join(wanted, "node", "left_semi")
+                          .join(docs.select("_at", "text"), "_at").select("node", "text"), "likely-texts")
+    return corpus.store(likely.select("node", "by").join(side("text", "node", bodies), "node").join(side("text", "by", bodies), "by")
+                        .filter(jaccard("text_node", "text_by") >= SIMILARITY).select("node", "by"), "alike")
+
+
+def asked(held: DataFrame, texts: DataFrame) -> DataFrame:
+    """Likely pairs of small buckets, all of them, and of large ones those with an asker."""
     # The askers of a bucket: all of a small one, else the first in each of a few random parts.
     draw = F.xxhash64("bucket", "node")
     part = F.when(F.col("small"), F.col("node")).otherwise(F.pmod(draw, F.lit(ASKERS)))
     asking = held.groupBy("bucket", part.alias("part")).agg(F.min_by("node", draw).alias("by")).drop("part")
     pairs = (held.join(asking, "bucket").filter("node < by or (node > by and not small)")
              .groupBy("node", "by").agg(F.max("small").alias("small")))
+    closest = Window.partitionBy("node", "small").orderBy("apart", "by")
+    return corpus.store(
+        pairs.join(side("bits", "by", texts), "by").join(side("bits", "node", texts), "node")
+        .withColumn("apart", differing("bits_node", "bits_by")).filter(F.col("apart") <= MOST_DIFFER)
+        .select("node", "by", "small", "apart").withColumn("place", F.row_number().over(closest))
+        .filter(F.col("small") | (F.col("place") <= ANSWERS)), "asked")
 
-    def side(column: str, node: str, df: DataFrame) -> DataFrame:
-        return df.select(F.col("node").alias(node), F.col(column).alias(f"{column}_{node}"))
-    closest = Window.partitionBy("node").orderBy(F.desc("estimate"), "by")
-    likely = (pairs.join(side("registers", "by", texts), "by").join(side("registers", "node", texts), "node")
-              .withColumn("estimate", estimated("registers_node", "registers_by")).filter(F.col("estimate") >= LEAST_ESTIMATE)
-              .select("node", "by", "small", "estimate").withColumn("place", F.row_number().over(closest))
-              .filter(F.col("small") | (F.col("place") <= ANSWERS)))
-    likely = corpus.store(likely.select("node", "by"), "likely")
-    wanted = likely.select("node").unionByName(likely.select(F.col("by").alias("node"))).distinct()
-    bodies = corpus.store(texts.select("node", F.col("keep._at").alias("_at")).join(wanted, "node", "left_semi")
-                          .join(docs.select("_at", "text"), "_at").select("node", "text"), "likely-texts")
-    return components(likely.join(side("text", "node", bodies), "node").join(side("text", "by", bodies), "by")
-                      .filter(jaccard("text_node", "text_by") >= SIMILARITY).select("node", "by"))
+
+def unmet(held: DataFrame, texts: DataFrame, joined: DataFrame) -> DataFrame:
+    """Likely pairs that share a large bucket but no class yet: ``node``, ``by``, their roots, and how far ``apart``.
+
+    A bucket whose texts are all of one class has none, so large classes cost little here.
+    """
+    rooted = (held.filter("not small").join(joined, "node", "left")
+              .select("bucket", "node", F.coalesce("root", "node").alias("root")))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    waiting = corpus.store(rooted.join(mixed.select("bucket"), "bucket", "left_semi").join(texts.select("node", "bits"), "node"), "open-buckets")
+    other = waiting.select("bucket", *[F.col(c).alias(f"by_{c}") for c in ("node", "root", "bits")])
+    return (waiting.join(other, "bucket").filter("root < by_root").withColumn("apart", differing("bits", "by_bits"))
+            .filter(F.col("apart") <= MOST_DIFFER).select("node", F.col("by_node").alias("by"), "root", "by_root", "apart").distinct())
+
+
+def similar_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for every text that is similar to another one, directly or through others."""
+    banded = texts.select("node", F.explode("bands").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    held = corpus.store(banded.join(sizes, "bucket").select("bucket", "node", (F.col("size") <= ALL_ASK).alias("small")), "buckets")
+    joined = components(alike(asked(held, texts), texts, docs))
+
+    # One link joins two classes, so their closest pairs are decided first. What is still apart is decided whole.
+    closest = Window.partitionBy("root", "by_root").orderBy("apart", "node", "by")
+    for first in (True, False):
+        pairs = unmet(held, texts, joined)
+        if first:
+            pairs = pairs.withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= ANSWERS)
+        pairs = corpus.store(pairs.select("node", "by"), "unmet")
+        if pairs.isEmpty():
+            break
+        links = alike(pairs, texts, docs)
+        joined = components(links.unionByName(joined.select("node", F.col("root").alias("by"))))
+    return joined
 
 
 def classes(texts: DataFrame, docs: DataFrame) -> DataFrame:

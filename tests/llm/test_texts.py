@@ -79,6 +79,19 @@ def test_near_copies_equal_brute_force(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {max(g) for g in groups.values()}
 
 
+def test_near_copies_meet_in_large_buckets(spark):
+    """Pairs that are alike only to each other, among many texts that share most of their words."""
+    rng = random.Random(8)
+    common = prose(rng, 150)
+    rows = []
+    for i in range(60):  # made-up texts: one long shared passage, and an ending that only two of them have
+        if i % 2 == 0:
+            ending = prose(rng, 60)
+        rows.append((i, f"{common} {ending} {i}", "s", "x"))
+    out = near_copies.find_near_copies(table(spark, rows)).collect()
+    assert {(r.doc_id, r.class_id, r.class_size) for r in out} == {(i, i | 1, 2) for i in range(60)}
+
+
 def test_url_rules(spark):
     urls = ["http://a.Example.NET/en/x", "http://net/", "http://planet/", "https://b.org/fr/q?x", "http://example.com/de",
             "http://example.com/de/", "http://x.net", "no url", None, "", "http://x.example.net/en/?a://b/"]
