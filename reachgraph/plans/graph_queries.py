@@ -118,6 +118,11 @@ def users_alive_at(spark: SparkSession, data_dir: str, s: int | None = None) ->
     return lookups.users_alive_at(graph_of(spark, data_dir), s)
 
 
+def followers_of_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audiences of celebrity accounts."""
+    return lookups.followers_of_hot(graph_of(spark, data_dir))
+
+
 def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.follower_counts(graph_of(spark, data_dir))
 
@@ -164,6 +169,11 @@ def author_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.author_audience(graph_of(spark, data_dir))
 
 
+def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each message reached the same people."""
+    return reach.reach_frequency(graph_of(spark, data_dir))
+
+
 def viewer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.viewer_exposure(graph_of(spark, data_dir))
 

@@ -2,13 +2,14 @@
 
 import os
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
 from logs import ev, log_df
 from model import FIELDS, halves, message_metrics, replay
-from reachgraph.operators import audit, frames, reach
+from reachgraph.operators import audit, frames, lookups, reach
 from reachgraph.operators.graph import EventGraph
 
 
@@ -62,6 +63,25 @@ def compare(spark, rows):
     assert rep == halves(model)
 
 
+@pytest.mark.parametrize("seed", [1, 3, 10])
+def test_view_counts_and_celebrities_match_model(spark, seed):
+    """On logs in which several accounts still have followers at the end."""
+    rows = random_log(seed, n=200, users=15)
+    model, g = replay(rows), EventGraph(log_df(spark, rows))
+    times = Counter((model["registry"][tweet][0], viewer) for viewer, tweet, *_ in model["views"])
+    want = {(msg, n, sum(m == msg and k == n for (m, _), k in times.items()),
+             sum(m == msg and k >= n for (m, _), k in times.items())) for (msg, _), n in times.items()}
+    got = [tuple(r) for r in reach.reach_frequency(g).collect()]
+    assert set(got) == want and len(got) == len(want)
+
+    edges = [(followed, follower) for follower, followed, _, end in model["intervals"] if end is None]
+    followers = Counter(followed for followed, _ in edges)
+    least = min(followers.values()) / len(edges)  # an account with exactly this share is not listed
+    hot = [tuple(r) for r in lookups.followers_of_hot(g, least).collect()]
+    assert sorted(hot) == sorted((a, b, followers[a], followers[a] / len(edges)) for a, b in edges
+                                 if followers[a] / len(edges) > least)
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_random_logs_match_model(spark, seed):
     compare(spark, random_log(seed))
