@@ -6,6 +6,11 @@ words are joined by hash. Within a window the replaced words must repeat in the
 same pattern on both sides: where the question names one person twice, the
 document has to name one person twice as well.
 
+A capital alone doesn't tell a name: sentences begin with one, and a copy may be
+in capitals or in lower case throughout. So each window is joined under several
+templates, from its plain words to one with every capitalised word replaced, and
+one that both sides have is enough.
+
 A Bloom filter of fixed size with the benchmark's windows travels to the
 documents, so only windows that can match are ever shuffled.
 """
@@ -25,7 +30,7 @@ from reachgraph.llm.exact_copies import located
 from reachgraph.llm.ragged import BASE, Words, batches, scramble, words_of
 
 WINDOW = 13  # words; a shorter question is one window
-LITERAL = 0.5  # the share of a window that must not be placeholders
+LITERAL = 0.5  # the share of a template that must not be placeholders
 FILTER_BITS, FILTER_HASHES = 1 << 24, 2
 
 #: Words that are a unit when a number stands before them.
@@ -35,11 +40,12 @@ UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "yards", "mile
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
-def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word or of its placeholder, and which words were replaced.
+def templates(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Four readings of the words, each as the hash of every word or its placeholder, and which words were replaced.
 
-    A name is a word of two or more letters of which only the first is a capital,
-    and that doesn't begin a sentence or a line.
+    They replace nothing, numbers and units, also names within a sentence, and
+    names wherever they stand; each replaces all that the one before does. A name
+    is a word of two or more letters of which only the first is a capital.
     """
     data, start, end = words.data, words.start, words.end
     digits = np.cumsum(np.append(0, (data >= 48) & (data <= 57)))
@@ -54,8 +60,11 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hash
     after_number = np.append(False, number[:-1] & (words.text[1:] == words.text[:-1])) if len(end) else number
     unit = after_number & np.isin(hashes, words_of([" ".join(UNITS).encode()]).hash)
-    kind = np.select([number, unit, capital & ~opens], [NUMBER, UNIT, NAME], np.uint64(0)).astype(np.uint64)
-    return np.where(kind > 0, scramble(kind), hashes), kind > 0
+    out = [(hashes, np.zeros(len(hashes), dtype=bool))]
+    for name in (np.zeros(len(hashes), dtype=bool), capital & ~opens, capital):
+        kind = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0)).astype(np.uint64)
+        out.append((np.where(kind > 0, scramble(kind), hashes), kind > 0))
+    return out
 
 
 def pattern(values: Iterable[int]) -> int:
@@ -68,26 +77,35 @@ def pattern(values: Iterable[int]) -> int:
 
 
 def windows(texts: list[bytes], lengths: list[int], known: Bloom | None = None) -> list[list[tuple[int, int, int, int]]]:
-    """For each text (position, length, template hash, pattern) of its windows, or of those that ``known`` may have."""
+    """For each text (position, length, template hash, pattern) of its windows, or of those that ``known`` may have.
+
+    A window has one entry for each of its templates that differ.
+    """
     words = words_of(texts)
-    codes, replaced = template(words)
-    hashes, held = words.hash, np.cumsum(np.append(0, replaced))
+    hashes = words.hash
     begins = np.searchsorted(words.text, np.arange(len(texts)))
+    # Differences of a running sum of code * BASE^position, brought to position 0.
+    powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(hashes), BASE, dtype=np.uint64)))
+    back = powers[::-1] * np.uint64(pow(int(BASE), -len(hashes), 1 << 64))
+    whole = {length: np.flatnonzero(words.text[: max(len(hashes) - length + 1, 0)] == words.text[length - 1:]) for length in lengths}
     out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
-    for length in lengths:
-        at = np.flatnonzero(words.text[: max(len(codes) - length + 1, 0)] == words.text[length - 1:])
-        at = at[held[at + length] - held[at] <= (1 - LITERAL) * length]
-        joined = np.full(len(at), length, dtype=np.uint64)
-        for k in range(length):
-            joined = (joined + codes[at + k]) * BASE
-        joined = scramble(joined)
-        if known is not None:
-            sure = known.has(joined.view(np.int64), scramble(joined + BASE).view(np.int64))
-            at, joined = at[sure], joined[sure]
-        for i, h in zip(at.tolist(), joined.view(np.int64).tolist(), strict=True):
-            slots = hashes[i:i + length][replaced[i:i + length]].tolist() if held[i + length] > held[i] else ()
-            text = words.text[i]
-            out[text].append((int(i - begins[text]), length, h, pattern(slots)))
+    narrower = np.zeros(len(hashes) + 1, dtype=np.int64)
+    for step, (codes, replaced) in enumerate(templates(words)):
+        held = np.cumsum(np.append(0, replaced))
+        sums = np.append(np.uint64(0), np.cumsum(codes * powers[:-1]))
+        for length, at in whole.items():
+            if step:
+                count = held[at + length] - held[at]
+                at = at[(count > narrower[at + length] - narrower[at]) & (count <= (1 - LITERAL) * length)]
+            joined = scramble((sums[at + length] - sums[at]) * back[at] + np.uint64(length))
+            if known is not None:
+                sure = known.has(joined.view(np.int64), scramble(joined + BASE).view(np.int64))
+                at, joined = at[sure], joined[sure]
+            for i, h in zip(at.tolist(), joined.view(np.int64).tolist(), strict=True):
+                slots = hashes[i:i + length][replaced[i:i + length]].tolist() if held[i + length] > held[i] else ()
+                text = words.text[i]
+                out[text].append((int(i - begins[text]), length, h, pattern(slots)))
+        narrower = held
     return out
 
 

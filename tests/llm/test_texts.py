@@ -120,11 +120,24 @@ def test_leaks_with_new_names_and_numbers(spark):
     docs = table(spark, [(i, t, "s", "x") for i, t in enumerate(texts)])
     items = table(spark, [(1, item), (2, None), (3, "")], "item_id long, text string")
     found = {r.doc_id for r in decontaminate.find_leaks(docs, items).collect()}
-    assert 0 in found and not found & {3, 4, 5}
+    assert {0, 1} <= found and not found & {3, 4, 5}
     left = decontaminate.drop_leaks(docs, items)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(range(6)) - found
 
 
+def leaks_of(spark, item, texts):
+    docs = table(spark, [(i, t, "s", "x") for i, t in enumerate(texts)])
+    return {r.doc_id for r in decontaminate.find_leaks(docs, table(spark, [(1, item)], "item_id long, text string")).collect()}
+
+
+def test_leaks_with_names_that_begin_sentences(spark):
+    # A made-up question and made-up copies of it; the last one names two people instead of one.
+    item = "Tom has 5 apples. Tom eats 2. How many apples does Tom have?"
+    texts = [item.replace("Tom", "Ann"), item.lower(), item.upper().replace("5", "8"), item.replace("does ", "does\n"),
+             "so " + item.replace("How", "how"), "Ann has 5 apples. Ann eats 2. How many apples does Eve have?"]
+    assert leaks_of(spark, item, texts) == {0, 1, 2, 3, 4}
+
+
 def test_slots_must_repeat_alike():
     assert decontaminate.pattern("aba") == decontaminate.pattern("xyx") != decontaminate.pattern("xyz")
 
