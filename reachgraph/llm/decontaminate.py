@@ -30,7 +30,7 @@ from reachgraph.llm.exact_copies import located
 from reachgraph.llm.ragged import BASE, Words, batches, scramble, words_of
 
 WINDOW = 13  # words; a shorter question is one window
-LITERAL = 0.5  # the share of a template that must not be placeholders
+LITERAL = 0.5  # the share of a template that must not be placeholders; the plain words of a window always count
 FILTER_BITS, FILTER_HASHES = 1 << 24, 2
 
 #: Words that are a unit when a number stands before them.

@@ -138,6 +138,11 @@ def test_leaks_with_names_that_begin_sentences(spark):
     assert leaks_of(spark, item, texts) == {0, 1, 2, 3, 4}
 
 
+def test_leaks_made_mostly_of_numbers(spark):
+    # A made-up sum; only its own numbers tell it from others.
+    assert leaks_of(spark, "What is 12 + 35 + 7 - 4?", ["Say: what is 12 + 35 + 7 - 4? 50", "What is 13 + 35 + 7 - 4?"]) == {0}
+
+
 def test_slots_must_repeat_alike():
     assert decontaminate.pattern("aba") == decontaminate.pattern("xyx") != decontaminate.pattern("xyz")
 
