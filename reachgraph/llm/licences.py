@@ -1,7 +1,9 @@
 """Licence notices: exact phrases, and an exact set-similarity join with templates.
 
-A text block is a line. A template is found in a block that holds at least
-``CONTAINMENT`` of the template's distinct words. The join never compares a
+A text block is a line, or the words around a line break, as many on each side
+as the longest template can have there; so a notice is found however it is
+wrapped. A template is found in a block that holds at least ``CONTAINMENT`` of
+the template's distinct words. The join never compares a
 block with all templates. Words are ordered by how rare they are in the
 corpus, and a block and a template can only reach the threshold if they share
 a word among the first few of both (prefix filter), have enough words at all
@@ -64,24 +66,33 @@ def places(words: Column, phrase: str) -> Column:
 
 
 def scanned(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Per row of ``docs``: word count, phrase places, and lines that could hold a template.
+    """Per row of ``docs``: word count, phrase places, and blocks that could hold a template.
 
-    A line is kept as the template words that it has, and only if there are
-    enough of them for the least demanding template.
+    A block is kept as the template words that it has, and only if there are
+    enough of them for the least demanding template. As it may lack few words of
+    a template, it must also have one of any few more; the longest are asked for.
     """
     sets = [sorted(set(text.split())) for text, _ in templates]
     vocabulary = F.array(*[F.lit(w) for w in sorted({w for s in sets for w in s})])
     least = min(needed(s, containment) for s in sets)
+    telling = F.array(*[F.lit(w) for w in sorted({
+        w for s in sets for w in sorted(s, key=len, reverse=True)[:len(s) - needed(s, containment) + 1]})])
+    reach = max(len(text.split()) for text, _ in templates) - 1
     lines = F.transform(F.split(corpus.folded(F.col("text")), "\n"),
                         lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
     found = F.array(*[F.struct(F.lit(label).alias("label"), places(F.col("_words"), phrase).alias("at"))
                       for phrase, label in PHRASES.items()])
+    opens = F.flatten(F.transform("_lines", lambda words: F.transform(words, lambda _, i: i == 0)))
+    breaks = F.filter(F.transform(opens, lambda first, i: F.when(first, i)), lambda i: i > 0)
+    wrapped = F.transform(breaks, lambda i: F.slice("_words", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach))
     return (docs.select("doc_id", lines.alias("_lines"))
             .select("doc_id", "_lines", F.flatten("_lines").alias("_words"))
+            .select("doc_id", "_words", F.concat("_lines", wrapped).alias("_blocks"))
             .select(F.monotonically_increasing_id().alias("row"), "doc_id",
                     F.size("_words").cast("long").alias("n_words"),
                     F.filter(found, lambda f: F.size(f["at"]) > 0).alias("found"),
-                    F.filter(F.transform("_lines", lambda words: F.array_intersect(vocabulary, words)),
+                    F.filter(F.transform(F.filter("_blocks", lambda words: F.arrays_overlap(telling, words)),
+                                         lambda words: F.array_intersect(vocabulary, words)),
                              lambda held: F.size(held) >= least).alias("blocks")))
 
 
@@ -121,7 +132,7 @@ def scan_licences(docs: DataFrame, templates=TEMPLATES, containment: float = CON
     Needs ``doc_id`` and ``text``; null text is empty and has no words. ``n_base``
     counts all places of ``PHRASES``, ``first_word`` and ``last_word`` are their
     smallest and largest start. ``score`` is 1 with a phrase, else the largest
-    share of a template that a line holds, 0 below the threshold. Repeated rows
+    share of a template that a block holds, 0 below the threshold. Repeated rows
     are judged each for itself; further columns play no part.
     """
     rows = corpus.store(scanned(docs, templates, containment), "licence-scan")

@@ -125,6 +125,15 @@ def test_leaks_with_new_names_and_numbers(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(range(6)) - found
 
 
+def test_wrapped_licence_notices(spark):
+    texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated files",
+             "x\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+             "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.", "It is licensed\nunder\nthe GNU\n\nGeneral Public\nLicense",
+             "Permission is hereby granted\n" + "and so on " * 20 + "\nto any person obtaining a copy of this software free of charge"]
+    out = {r.doc_id: r.labels for r in licences.scan_licences(table(spark, [(i, t, "s", "x") for i, t in enumerate(texts)])).collect()}
+    assert out == {0: "mit", 1: "bsd", 2: "mpl-2", 3: "gpl", 4: ""}
+
+
 def leaks_of(spark, item, texts):
     docs = table(spark, [(i, t, "s", "x") for i, t in enumerate(texts)])
     return {r.doc_id for r in decontaminate.find_leaks(docs, table(spark, [(1, item)], "item_id long, text string")).collect()}
