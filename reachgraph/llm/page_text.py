@@ -10,11 +10,13 @@ Tasks align the pages they hold, one wrapper for each host, and wrappers are
 aligned with each other in the same way, in parts and then the parts. So no task
 ever needs all pages of a host. The wrapper tells where the hosts' pages carry
 the same words everywhere, which is template text, and which part of a page
-varies most, which is the article if no tag names it.
+varies most, which is the article if no tag names it. How many pages carry a
+text is told by a sample of the host's pages in which copies are one page.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -50,7 +52,9 @@ AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments
                     r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 ARTICLE = frozenset(("article", "main"))
 PARTS = 16  # per host, in the first of the two steps
-PAGES = 10  # that must carry the same text before it counts as the template's
+PAGES = 10  # different ones that must carry the same text before it counts as the template's
+NEARLY_ALL = 0.9  # the share of the host's different pages that must carry it, too
+SAMPLE = 64  # pages of a host by which that share is measured; of fewer pages it is exact
 
 
 @dataclass
@@ -109,20 +113,30 @@ def blocks_of(page: str) -> list[Block]:
     return found
 
 
+def sampled(pages: list[int], more: list[int]) -> list[int]:
+    """The smallest digests of both lists, each once."""
+    if pages == more or (len(pages) == SAMPLE and more[0] > pages[-1]):
+        return pages
+    return sorted({*pages, *more})[:SAMPLE]
+
+
 @dataclass
 class Part:
-    """One place of a wrapper. ``text`` is None for a slot; ``chars`` counts all that stood there."""
+    """One place of a wrapper. ``text`` is None for a slot; ``chars`` counts all that stood there.
+
+    ``pages`` has the digests of the pages with this place, the smallest ``SAMPLE`` of them in order.
+    """
     path: str
     text: str | None
     zone: int
-    pages: int = 1
+    pages: list[int]
     chars: int = 0
     optional: bool = False
     repeated: bool = False
 
     def joined(self, other: Part, repeated: bool = False) -> Part:
         return Part(self.path, self.text if self.text == other.text else None, self.zone,
-                    max(self.pages, other.pages) if repeated else self.pages + other.pages, self.chars + other.chars,
+                    sampled(self.pages, other.pages), self.chars + other.chars,
                     self.optional or other.optional, repeated or self.repeated or other.repeated)
 
 
@@ -154,7 +168,11 @@ def aligned(wrapper: list[Part], other: list[Part]) -> list[Part]:
 
 
 def wrapper_of(page: str) -> list[Part]:
-    return folded([Part(b.path, b.text, b.zone, chars=len(b.text)) for b in blocks_of(page)])
+    """The page as a wrapper; pages that differ only in menus, adverts and the like have one digest."""
+    blocks = blocks_of(page)
+    words = "\n".join(b.text for b in blocks if b.zone >= 0).encode("utf-8", "replace")
+    digest = [int.from_bytes(hashlib.blake2b(words, digest_size=5).digest())]
+    return folded([Part(b.path, b.text, b.zone, digest, chars=len(b.text)) for b in blocks])
 
 
 WRAPPER = "host string, part int, wrapper string"
@@ -191,12 +209,19 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
 def layout(wrapper: list[Part]) -> dict:
     """What a reader needs of a wrapper: its template texts, and the tag that holds most of what varies.
 
-    Text counts as the template's only where other text of the same zone varies;
-    else the pages are copies of each other.
+    Text counts as the template's only outside articles, on nearly all different
+    pages of the host, and where other text varies; else the pages are copies of
+    each other.
     """
-    varied = {p.zone for p in wrapper if p.text is None}
-    fixed = [[p.path, p.text] for p in wrapper
-             if p.text is not None and p.pages >= PAGES and p.zone >= 0 and p.zone in varied]
+    everywhere: list[int] = []
+    carriers: dict[tuple[str, str], list[int]] = {}
+    for p in wrapper:
+        everywhere = sampled(p.pages, everywhere) if everywhere else p.pages
+        if p.zone == 0 and p.text is not None:
+            carriers[p.path, p.text] = sampled(carriers.get((p.path, p.text), p.pages), p.pages)
+    varied = any(p.zone == 0 and p.text is None for p in wrapper)
+    fixed = [list(place) for place, pages in carriers.items()
+             if varied and len(pages) >= PAGES and len({*pages} & {*everywhere}) >= NEARLY_ALL * len(everywhere)]
     weight: dict[str, int] = {}
     for p in wrapper:
         if p.zone == 0 and p.text is None:
@@ -231,7 +256,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     Needs ``url`` and ``html``. Menus, headers, footers, sidebars, notices, adverts,
     forms, scripts, styles and readers' comments are left out, and so is text
-    that the host puts on every page. Null or empty pages give an empty text; pages
+    outside article tags that the host puts on nearly every page. Null or empty pages give an empty text; pages
     without a host share one wrapper. An own column ``text`` is replaced, other
     columns pass through.
     """

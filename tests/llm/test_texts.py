@@ -198,6 +198,17 @@ def test_article_text(spark):
     assert (out[40], out[41], out[42]) == ("", "", "a < b")
 
 
+def test_copies_of_an_article_keep_all_their_text(spark):
+    page = "<html><body><{0}><h1>T{1}</h1><p>a{1}</p>{2}</{0}><p class=tools>Print</p>"
+    rows = []
+    for n, tag in enumerate(("article", "div")):  # 15 copies of one article among 12 others
+        quoted = [(0, "<blockquote>Q</blockquote>")] * 15 + [(i, "") for i in range(1, 13)]
+        rows += [(100 * n + k, f"http://{tag}.example/", page.format(tag, i, quote)) for k, (i, quote) in enumerate(quoted)]
+    out = {r.page_id: r.text for r in page_text.extract_articles(table(spark, rows, "page_id int, url string, html string")).collect()}
+    assert {out[k] for k in range(15)} == {out[100 + k] for k in range(15)} == {"T0\na0\nQ"}
+    assert out[20] == out[120] == "T6\na6"
+
+
 def test_classifiers_on_held_out_texts(spark):
     # Made-up junk and made-up insults; only half of the labels are given.
     rng = random.Random(9)
