@@ -1,15 +1,17 @@
-"""Text quality from how words look: naive Bayes features for a support vector machine.
-
-Junk shows in the form of the text more than in its words: tables torn apart,
-symbols glued to words, shouting, one word over and over. So each word is
-reduced to its shape, the kinds of its outer characters and whether it repeats
-the word before, and the features are the runs of one to three shapes that a
-text has. Each is scaled by the log ratio of how often good and bad texts have
-it, and a linear model with hinge loss is fitted by dual coordinate descent.
+"""Text quality from words and how they look: naive Bayes features for a support vector machine.
+
+The features are the runs of one to three words that a text has. Junk also shows
+in the form of a text: tables torn apart, symbols glued to words, shouting, one
+word over and over. So each word is reduced to its shape as well, the kinds of
+its outer characters and whether it repeats the word before, and runs of one to
+three shapes are features too. Each feature is scaled by the log ratio of how
+often good and bad texts have it, and a linear model with hinge loss is fitted
+by dual coordinate descent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,14 +23,25 @@ from pyspark.sql import types as T
 from reachgraph.llm import corpus
 from reachgraph.llm.ragged import BASE, batches, scramble, words_of
 
-FEATURES = 1 << 14
+SHAPES, WORDS = 1 << 14, 1 << 20  # features of each kind, shapes first
+FEATURES = SHAPES + WORDS
 LONGEST_RUN = 3
 SAMPLE = 6000  # labelled texts that the model is fitted on, at most
 THRESHOLD = 0.3  # texts that score less are rejected
 
 
-def shape_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text: parallel arrays of text and feature."""
+def runs(codes: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text and hash of the runs of each length up to ``LONGEST_RUN``."""
+    run = np.zeros(len(codes), dtype=np.uint64)
+    for length in range(LONGEST_RUN):
+        ends = np.arange(length, len(codes))
+        ends = ends[text[ends] == text[ends - length]]
+        run[ends] = scramble((run[ends - 1] if length else np.uint64(0)) * BASE + codes[ends] + np.uint64(1))
+        yield text[ends], run[ends]
+
+
+def shapes_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The shape of each word, and its text."""
     codes = np.arange(256)
     kind = codes.copy()
     kind[(codes >= 128) | ((codes >= 97) & (codes <= 122))] = ord("a")
@@ -41,15 +54,26 @@ def shape_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     shape = again
     for at in (start, np.minimum(start + 1, last), np.maximum(last - 1, start), last):
         shape = shape * np.uint64(256) + kind[words.data[at]].astype(np.uint64)
-    seen = np.zeros(len(texts) * FEATURES, dtype=bool)
-    run = np.zeros(len(shape), dtype=np.uint64)
-    for length in range(LONGEST_RUN):
-        ends = np.arange(length, len(shape))
-        ends = ends[words.text[ends] == words.text[ends - length]]
-        run[ends] = scramble((run[ends - 1] if length else np.uint64(0)) * BASE + shape[ends] + np.uint64(1))
-        seen[words.text[ends] * FEATURES + (run[ends] % np.uint64(FEATURES)).astype(np.int64)] = True
-    found = np.flatnonzero(seen)
-    return found // FEATURES, found % FEATURES
+    return shape, words.text
+
+
+def run_features(texts: list[bytes], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each text: parallel arrays of text and feature.
+
+    ``known`` marks the features that are wanted; all are if it isn't given.
+    """
+    seen = np.zeros(len(texts) * SHAPES, dtype=bool)
+    for text, run in runs(*shapes_of(texts)):
+        seen[text * SHAPES + (run % np.uint64(SHAPES)).astype(np.int64)] = True
+    shapes = np.flatnonzero(seen)
+    found = [shapes // SHAPES * FEATURES + shapes % SHAPES]
+    words = words_of(texts)
+    for text, run in runs(words.hash, words.text):
+        feature = (run % np.uint64(WORDS)).astype(np.int64) + SHAPES
+        wanted = slice(None) if known is None else known[feature]
+        found.append(text[wanted] * FEATURES + feature[wanted])
+    both = np.unique(np.concatenate(found))
+    return both // FEATURES, both % FEATURES
 
 
 @dataclass(frozen=True)
@@ -60,17 +84,23 @@ class Model:
     slope: float
     offset: float
 
-    def score(self, text: np.ndarray, feature: np.ndarray, texts: int) -> np.ndarray:
-        margin = np.bincount(text, weights=self.weights[feature], minlength=texts) + self.bias
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        text, feature = run_features(texts, self.weights != 0)
+        margin = np.bincount(text, weights=self.weights[feature], minlength=len(texts)) + self.bias
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -500, 500)))
 
 
 def log_ratios(features: list[np.ndarray], good: np.ndarray) -> np.ndarray:
-    """How much more often good texts have each feature, as a log of shares."""
+    """How much more often good texts have each feature, as a log of shares of its kind; 0 for what no text has."""
     counts = [np.bincount(np.concatenate([*(f for f, g in zip(features, good, strict=True) if g == side),
-                                          np.empty(0, np.int64)]).astype(np.int64), minlength=FEATURES) + 1.0
+                                          np.empty(0, np.int64)]).astype(np.int64), minlength=FEATURES)
               for side in (True, False)]
-    return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+    ratio = np.zeros(FEATURES)
+    for first, end in ((0, SHAPES), (SHAPES, FEATURES)):
+        at = first + np.flatnonzero(counts[0][first:end] + counts[1][first:end])
+        one, two = (side[at] + 1.0 for side in counts)
+        ratio[at] = np.log(one / one.sum()) - np.log(two / two.sum())
+    return ratio
 
 
 def fit(features: list[np.ndarray], good: np.ndarray, cost: float = 0.1, passes: int = 20) -> Model:
@@ -80,8 +110,8 @@ def fit(features: list[np.ndarray], good: np.ndarray, cost: float = 0.1, passes:
         return Model(np.zeros(FEATURES), 0.0, 0.0, float(np.log(share / (1 - share))))
     ratio = log_ratios(features, good)
     sign = np.where(good, 1.0, -1.0)
-    values = [np.append(ratio[f], 1.0) for f in features]
-    at = [np.append(f, FEATURES) for f in features]
+    values = [np.append(ratio[f], 1.0).astype(np.float32) for f in features]
+    at = [np.append(f, FEATURES).astype(np.int32) for f in features]
     size = np.array([v @ v for v in values])
     weights, dual = np.zeros(FEATURES + 1), np.zeros(len(features))
     order = np.random.default_rng(7)
@@ -116,7 +146,7 @@ def calibrated(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 def features_of(texts: pd.Series) -> pd.Series:
     out: list[np.ndarray] = []
     for batch in batches(texts):
-        text, feature = shape_runs(batch)
+        text, feature = run_features(batch)
         out += np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(batch))))
     return pd.Series(out, dtype=object)
 
@@ -134,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             .toPandas().sort_values("doc_id", kind="stable"))
     if not len(rows):
         return Model(np.zeros(FEATURES), 0.0, 0.0, 0.0)
-    return fit([np.asarray(f, dtype=np.int64) for f in rows["features"]], rows["quality"].to_numpy() == 1)
+    return fit([np.asarray(f, dtype=np.int32) for f in rows["features"]], rows["quality"].to_numpy() == 1)
 
 
 def scorer(model: Model):
@@ -142,7 +172,7 @@ def scorer(model: Model):
     @F.pandas_udf(T.DoubleType())
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(np.concatenate([np.empty(0), *(
-            model.score(*shape_runs(batch), len(batch)) for batch in batches(texts))]))
+            model.score(batch) for batch in batches(texts))]))
     return score
 
 

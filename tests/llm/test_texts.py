@@ -228,3 +228,12 @@ def test_classifiers_on_held_out_texts(spark):
         assert right >= 285 and all(0 <= s <= 1 for s in out.values())
         assert module.scorer(module.train(frame, known.limit(0))) is not None
     assert quality.drop_rejected(frame, known).columns == frame.columns
+
+
+def test_quality_knows_junk_in_ordinary_spelling(spark):
+    # Made-up texts of equal form; only the words tell good from bad.
+    rng = random.Random(4)
+    docs = [(i, " ".join(rng.choice(WORDS[:30] if i % 3 else WORDS[19:]) for _ in range(40)), "s", "x") for i in range(400)]
+    frame, labels = table(spark, docs), table(spark, [(i, int(i % 3 > 0)) for i in range(200)], "doc_id long, quality int")
+    out = frame.select("doc_id", quality.scorer(quality.train(frame, labels))("text").alias("score")).collect()
+    assert sum((r.score >= quality.THRESHOLD) == (r.doc_id % 3 > 0) for r in out if r.doc_id >= 200) >= 190
