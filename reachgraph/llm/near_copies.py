@@ -1,8 +1,9 @@
 """Near-duplicate texts through ProbMinHash sketches, banding and verification.
 
-Texts are sets of five-word shingles, each weighted by how often it occurs.
-Every shingle sends arrivals to the registers of its text's sketch, at
-exponential intervals that are shorter the heavier it is, and the first arrival
+Texts are sets of five-word shingles. All weigh the same, however often they
+occur, as in the comparison of whole texts: a passage repeated many times in one
+copy doesn't part it from the other. Every shingle sends arrivals to the
+registers of its text's sketch, at exponential intervals, and the first arrival
 keeps the register. A shingle stops when its next arrival comes later than all
 that the registers hold, so long texts cost little more than one arrival for
 each shingle. Two sketches agree in a register with the probability Jaccard
@@ -48,9 +49,8 @@ SKETCH = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.Stru
 
 def sketch(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     """The shingle that holds each register: one row per text, 0 where a text has no shingles."""
-    _, first, count = np.unique(hashes ^ scramble(owner.astype(np.uint64) + np.uint64(1)),
-                                return_index=True, return_counts=True)
-    shingle, text, weight = hashes[first], owner[first], 1.0 + np.log(count)
+    _, first = np.unique(hashes ^ scramble(owner.astype(np.uint64) + np.uint64(1)), return_index=True)
+    shingle, text = hashes[first], owner[first]
     stride = (shingle >> np.uint64(40)) % np.uint64(REGISTERS - 1) + np.uint64(1)
     register = (shingle >> np.uint64(8)) % np.uint64(REGISTERS)
     arrival = np.zeros(len(shingle))
@@ -59,12 +59,12 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     for visit, salt in enumerate(np.arange(1, REGISTERS + 1, dtype=np.uint64) * BASE):
         draw = scramble(shingle + salt)
         uniform = ((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
-        arrival = arrival - np.log(uniform) / weight * (REGISTERS / (REGISTERS - visit))
+        arrival = arrival - np.log(uniform) * (REGISTERS / (REGISTERS - visit))
         latest = earliest.reshape(texts, REGISTERS).max(axis=1)
         live = np.flatnonzero(arrival < latest[text])
         if not len(live):
             break
-        shingle, text, weight, arrival = shingle[live], text[live], weight[live], arrival[live]
+        shingle, text, arrival = shingle[live], text[live], arrival[live]
         stride, register = stride[live], (register[live] + stride[live]) % np.uint64(REGISTERS)
         at = text * REGISTERS + register.astype(np.int64)
         np.minimum.at(earliest, at, arrival)

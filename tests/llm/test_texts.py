@@ -92,6 +92,17 @@ def test_near_copies_meet_in_large_buckets(spark):
     assert {(r.doc_id, r.class_id, r.class_size) for r in out} == {(i, i | 1, 2) for i in range(60)}
 
 
+def test_near_copies_with_a_repeated_passage(spark):
+    """However often one copy repeats a passage, it counts once."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(0, 20, 2):  # made-up texts, each with a copy that ends in a passage said 500 times
+        text = prose(rng, 204)
+        rows += [(i, text, "s", "x"), (i + 1, f"{text} {f'{prose(rng, 20)} ' * 500}", "s", "x")]
+    out = near_copies.find_near_copies(table(spark, rows)).collect()
+    assert {(r.doc_id, r.class_id, r.class_size) for r in out} == {(i, i | 1, 2) for i in range(20)}
+
+
 def test_url_rules(spark):
     urls = ["http://a.Example.NET/en/x", "http://net/", "http://planet/", "https://b.org/fr/q?x", "http://example.com/de",
             "http://example.com/de/", "http://x.net", "no url", None, "", "http://x.example.net/en/?a://b/"]
