@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachgraph.operators import text
-from reachgraph.sources import files, publish, records
+from reachgraph.sources import files, line_topic, publish, records
 from reachgraph.sources.tables import read_chunk_lines, read_event_log, read_event_records
 from reachgraph.session import scratch_path
 
@@ -31,6 +31,13 @@ def event_publish(spark: SparkSession, data_dir: str, key: str = "events") -> Da
     return records
 
 
+def replay_event_files(spark: SparkSession, data_dir: str, topic: str = line_topic.TOPIC, key: str = line_topic.KEY) -> DataFrame:
+    """Every line of the log's files as a topic record in file order, written to the work folder and returned."""
+    sent = line_topic.line_records(read_chunk_lines(spark, data_dir), topic, key)
+    line_topic.write_topic(sent, scratch_path(spark, "line-topic"))
+    return sent
+
+
 def event_chunk_export(spark: SparkSession, data_dir: str, size: int = 10000,
                        codes: list[str] | None = None) -> DataFrame:
     """The log in chunks of ``size`` events, one folder each in the work folder, and as rows."""

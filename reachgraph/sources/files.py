@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reachgraph.functions.decode import event_columns, is_object, parse_variant
 from reachgraph.schema import EVENT_COLUMNS
+from reachgraph.session import stored
+
+MARK = "\ufeff"  # the byte-order mark with which some editors begin a file
 
 
 @dataclass
@@ -63,7 +67,34 @@ def store_ingest(found: IngestResult, path: str) -> DataFrame:
     return found.events.sparkSession.read.schema(found.events.schema).parquet(f"{path}/events")
 
 
-def read_text_lines(spark, path_glob: str) -> DataFrame:
-    """path, value for every line of the files matching a glob (no line numbers)."""
-    return (spark.read.text(path_glob)
-            .select(F.col("_metadata.file_path").alias("path"), "value"))
+def read_file_lines(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """path, line_no, value for every line of the files under ``folder`` whose names match a glob.
+
+    Lines end with a newline and keep everything else, a carriage return or a
+    byte-order mark too; ``path`` is relative to ``folder`` and ``line_no`` counts
+    from 1. Large files are read in blocks by many tasks. Rows of a block arrive in
+    order, so a line's number is its place in the block plus the lines of the
+    blocks before it. Lines are stored once, as blocks must not move in between.
+    """
+    read = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").option("pathGlobFilter", names).text(folder)
+            .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"),
+                    F.col("_metadata.file_block_start").alias("_block"), "value", F.monotonically_increasing_id().alias("_place")))
+    lines = stored(read, "file-lines")
+    blocks = lines.groupBy("_file", "_size", "_block").agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"), F.sum(F.octet_length("value") + 1).alias("_bytes"))
+    file, earlier = Window.partitionBy("_file"), Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Spark drops a byte-order mark at the start of a file. It shows as three bytes that no
+    # line accounts for, or two if the last line has no newline.
+    blocks = (blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+              .withColumn("_marked", (F.col("_size") - F.sum("_bytes").over(file)).isin(2, 3)).drop("_size", "_lines", "_bytes"))
+    line_no = F.col("_place") - F.col("_first") + F.col("_before") + 1
+    name, root = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B"))), urlsplit(folder).path.rstrip("/") + "/"
+    return (lines.join(blocks, ["_file", "_block"]).withColumn("line_no", line_no)
+            .select(F.substr(name, F.locate(root, name) + len(root)).alias("path"), "line_no",
+                    F.when(F.col("_marked") & (F.col("line_no") == 1), F.concat(F.lit(MARK), "value")).otherwise(F.col("value")).alias("value")))
+
+
+def first_of_each_event(events: DataFrame) -> DataFrame:
+    """The events of files as a log: one row per seq, the first by path and line; rows without seq are left out."""
+    row = F.min_by(F.struct(*EVENT_COLUMNS), F.struct("path", "line_no"))
+    return events.filter("seq is not null").groupBy(F.col("seq").alias("_seq")).agg(row.alias("event")).select("event.*")

@@ -14,6 +14,12 @@ from reachgraph.functions.decode import event_columns, is_object, parse_variant
 from reachgraph.schema import EVENT_COLUMNS
 
 
+def from_topic(messages: DataFrame) -> DataFrame:
+    """Records as a topic hands them out (key, value, topic, partition, offset, timestamp) in the columns used here."""
+    return messages.select(F.col("offset").alias("record_offset"), "topic", F.col("partition").alias("partition_id"),
+                           F.col("key").alias("record_key"), F.col("value").alias("payload"), F.col("timestamp").alias("append_ts"))
+
+
 def decode_payloads(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """record_offset, well_formed and the ten event fields (plus ``keep`` columns)."""
     v = parse_variant(F.col("payload").cast("string"))
