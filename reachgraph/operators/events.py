@@ -96,8 +96,8 @@ def route_events(log: DataFrame, strict: bool = False) -> DataFrame:
 def rejected_events(log: DataFrame) -> DataFrame:
     """The quarantine: every rejected event with all its fields and a reason."""
     route, reason = route_column()
-    return (distinct_events(log).withColumn("reason", reason)
-            .filter(route == "reject").select(*EVENT_COLUMNS, "reason"))
+    return (distinct_events(log.filter(route == "reject")).withColumn("reason", reason)
+            .select(*EVENT_COLUMNS, "reason"))
 
 
 def tweet_events(log: DataFrame) -> DataFrame:

@@ -29,10 +29,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachgraph.operators.events import accepted, applied_kind, distinct_events
+from reachgraph.operators.events import accepted, applied_kind, distinct_events, is_accepted
 from reachgraph.operators.joins import (DEFAULT_MIN_SHARE, PIECE_ROWS, hot_keys,
                                         live_at, spread_join)
-from reachgraph.schema import DEL_USER, FOLLOW, TWEET, UNFOLLOW, USER
+from reachgraph.schema import DEL_USER, FOLLOW, RETWEET, TWEET, UNFOLLOW, USER
 
 
 class EventGraph:
@@ -50,6 +50,14 @@ class EventGraph:
         self.min_share = min_share
         self.piece_rows = piece_rows
 
+    def keep(self, name: str, path: str) -> DataFrame:
+        """Writes the table ``name`` to ``path``; tables made from it start there from now on."""
+        table = getattr(self, name)
+        table.write.parquet(path)
+        stored = table.sparkSession.read.schema(table.schema).parquet(path)
+        setattr(self, name, stored)
+        return stored
+
     # -- inputs -----------------------------------------------------------
     @cached_property
     def events(self) -> DataFrame:
@@ -164,8 +172,7 @@ class EventGraph:
     @cached_property
     def tweets(self) -> DataFrame:
         """Accepted tweet events with their id's message id, first time and seq."""
-        tw = accepted(self.log, TWEET).select(
-            "seq", F.col("id").alias("tweet_id"), "user_id", "ts", "msg", "code")
+        tw = accepted(self.log, TWEET).select("seq", F.col("id").alias("tweet_id"), "user_id", "ts", "code")
         first = self.tweet_index.select("tweet_id", "msg_id", F.col("ts").alias("first_ts"),
                                         "first_seq")
         return tw.join(first, "tweet_id")
@@ -173,7 +180,8 @@ class EventGraph:
     @cached_property
     def registry(self) -> DataFrame:
         """tweet_id, msg, ts, user_id, first_seq: the first event of every id."""
-        tw = accepted(self.log, TWEET).select(
+        # The first event of an id is the same with or without copies, so texts are shuffled once.
+        tw = self.log.filter(F.col("code").isin(TWEET, RETWEET)).filter(is_accepted(TWEET)).select(
             F.col("id").alias("tweet_id"), "seq", "msg", "ts", "user_id")
         return (tw.groupBy("tweet_id")
                 .agg(F.min_by(F.struct("msg", "ts", "user_id", "seq"), "seq").alias("_f"))

@@ -54,15 +54,15 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- graph tables --------------------------------------------------------------
 def view_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every view of the log. The tables of the graph are stored side by side; this is the views table."""
+    """Every view of the log. The tables of the graph are stored side by side, each made from those before it."""
     log = read_event_log(spark, data_dir)
     g = EventGraph(log)
     root = scratch_path(spark, "graph")
-    tables = {"user_history": g.lives, "follow_history": g.follow_history, "tweets": g.registry,
-              "tweeted": g.authorship, "rejected": ev.rejected_events(log), "views": g.view_log}
-    for name, table in tables.items():
-        table.write.parquet(f"{root}/{name}")
-    return spark.read.parquet(f"{root}/views")
+    ev.rejected_events(log).write.parquet(f"{root}/rejected")
+    for name, table in {"user_history": "lives", "follow_history": "intervals", "tweets": "registry",
+                        "tweeted": "authorship", "views": "view_log"}.items():
+        g.keep(table, f"{root}/{name}")
+    return g.view_log
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
