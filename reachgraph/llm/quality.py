@@ -11,8 +11,10 @@ by dual coordinate descent.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -78,23 +80,34 @@ def run_features(texts: list[bytes], known: np.ndarray | None = None) -> tuple[n
 
 @dataclass(frozen=True)
 class Model:
-    """``score`` is a probability: a logistic curve over the sum of the weights of a text's features."""
+    """``score`` is a probability: a logistic curve over the sum of the weights of a text's features.
+
+    Few features have a weight, so only these travel to the tasks.
+    """
+    features: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float
     offset: float
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The weight of every feature."""
+        table = np.zeros(FEATURES)
+        table[self.features] = self.weights
+        return table
+
     def score(self, texts: list[bytes]) -> np.ndarray:
-        text, feature = run_features(texts, self.weights != 0)
-        margin = np.bincount(text, weights=self.weights[feature], minlength=len(texts)) + self.bias
+        text, feature = run_features(texts, self.table != 0)
+        margin = np.bincount(text, weights=self.table[feature], minlength=len(texts)) + self.bias
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -500, 500)))
 
 
 def log_ratios(features: list[np.ndarray], good: np.ndarray) -> np.ndarray:
     """How much more often good texts have each feature, as a log of shares of its kind; 0 for what no text has."""
-    counts = [np.bincount(np.concatenate([*(f for f, g in zip(features, good, strict=True) if g == side),
-                                          np.empty(0, np.int64)]).astype(np.int64), minlength=FEATURES)
-              for side in (True, False)]
+    counts = np.zeros((2, FEATURES), dtype=np.int32)
+    for feature, is_good in zip(features, good, strict=True):
+        counts[0 if is_good else 1, feature] += 1
     ratio = np.zeros(FEATURES)
     for first, end in ((0, SHAPES), (SHAPES, FEATURES)):
         at = first + np.flatnonzero(counts[0][first:end] + counts[1][first:end])
@@ -107,27 +120,29 @@ def fit(features: list[np.ndarray], good: np.ndarray, cost: float = 0.1, passes:
     """Hinge-loss model of feature lists; without both classes in them every text scores their share of good ones."""
     if good.all() or not good.any():
         share = (good.sum() + 1) / (len(good) + 2)
-        return Model(np.zeros(FEATURES), 0.0, 0.0, float(np.log(share / (1 - share))))
+        return Model(np.empty(0, np.int32), np.empty(0), 0.0, 0.0, float(np.log(share / (1 - share))))
     ratio = log_ratios(features, good)
     sign = np.where(good, 1.0, -1.0)
-    values = [np.append(ratio[f], 1.0).astype(np.float32) for f in features]
-    at = [np.append(f, FEATURES).astype(np.int32) for f in features]
-    size = np.array([v @ v for v in values])
-    weights, dual = np.zeros(FEATURES + 1), np.zeros(len(features))
+    size = np.array([ratio[f] @ ratio[f] + 1 for f in features])  # the constant 1 stands for the bias
+    weights, bias, dual = np.zeros(FEATURES), 0.0, np.zeros(len(features))
     order = np.random.default_rng(7)
     for _ in range(passes):
         moved = 0.0
         for i in order.permutation(len(features)):
-            slack = sign[i] * (weights[at[i]] @ values[i]) - 1
+            values = ratio[features[i]]
+            slack = sign[i] * (weights[features[i]] @ values + bias) - 1
             new = min(max(dual[i] - slack / size[i], 0.0), cost)
             if new != dual[i]:
-                weights[at[i]] += (new - dual[i]) * sign[i] * values[i]
+                step = (new - dual[i]) * sign[i]
+                weights[features[i]] += step * values
+                bias += step
                 moved, dual[i] = max(moved, abs(new - dual[i])), new
         if moved < 1e-4 * cost:
             break
-    margin = np.array([weights[a] @ v for a, v in zip(at, values, strict=True)])
-    slope, offset = calibrated(margin, good)
-    return Model(weights[:-1] * ratio, float(weights[-1]), slope, offset)
+    weights *= ratio
+    slope, offset = calibrated(np.array([weights[f].sum() + bias for f in features]), good)
+    known = np.flatnonzero(weights).astype(np.int32)
+    return Model(known, weights[known], float(bias), slope, offset)
 
 
 def calibrated(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
@@ -142,15 +157,21 @@ def calibrated(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(curve[0]), float(curve[1])
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
+@F.pandas_udf(T.BinaryType())
 def features_of(texts: pd.Series) -> pd.Series:
-    out: list[np.ndarray] = []
+    """The features of each text, packed, as all of the sample meet on the driver: see ``unpacked``."""
+    out: list[bytes] = []
     for batch in batches(texts):
         text, feature = run_features(batch)
-        out += np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(batch))))
+        for own in np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(batch)))):
+            out.append(zlib.compress(np.diff(own, prepend=np.int32(0)).tobytes(), 1))
     return pd.Series(out, dtype=object)
 
 
+def unpacked(features: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(features), dtype=np.int32), dtype=np.int32)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """A model of ``labels`` (doc_id, quality 1 or 0), fitted on up to ``SAMPLE`` of them, drawn by hash.
 
@@ -163,8 +184,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             .select("doc_id", "quality", features_of(F.coalesce("text", F.lit(""))).alias("features"))
             .toPandas().sort_values("doc_id", kind="stable"))
     if not len(rows):
-        return Model(np.zeros(FEATURES), 0.0, 0.0, 0.0)
-    return fit([np.asarray(f, dtype=np.int32) for f in rows["features"]], rows["quality"].to_numpy() == 1)
+        return Model(np.empty(0, np.int32), np.empty(0), 0.0, 0.0, 0.0)
+    return fit([unpacked(f) for f in rows["features"]], rows["quality"].to_numpy() == 1)
 
 
 def scorer(model: Model):
