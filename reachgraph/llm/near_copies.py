@@ -1,20 +1,24 @@
 """Near-duplicate texts through ProbMinHash sketches, banding and verification.
 
-Texts are sets of five-word shingles. All weigh the same, however often they
-occur, as in the comparison of whole texts: a passage repeated many times in one
-copy doesn't part it from the other. Every shingle sends arrivals to the
+Texts are sets of five-word shingles. Every shingle sends arrivals to the
 registers of its text's sketch, at exponential intervals, and the first arrival
 keeps the register. A shingle stops when its next arrival comes later than all
 that the registers hold, so long texts cost little more than one arrival for
-each shingle. Two sketches agree in a register with the probability Jaccard
-similarity of their texts.
+each shingle. The weight of a shingle is the rate of its arrivals, and two
+sketches agree in a register with the probability Jaccard similarity of their
+texts. Each text has a sketch in which all shingles weigh the same, as in the
+comparison of whole texts. Where shingles are repeated, a second one gives these
+more weight; it brings together texts that share their main matter and differ in
+what they say once.
 
 Sketches that agree in a whole band meet in a bucket. In a small bucket every
 text is compared with every other. In a large one a few texts, drawn at random,
 first ask all others, which joins most of a large class at a cost linear in its
 size. Texts of one class need no further comparison. Those that share a large
-bucket but no class are then compared too, so no pair of a bucket is left out.
-Sketches rule out most pairs and whole texts decide on the rest.
+bucket but no class are then compared too, so no pair of a bucket is left out:
+they gather around one text of the bucket, in blocks of bounded size, and each pair
+of blocks is compared inside one task, which returns only the links it finds.
+Sketches rule out most pairs and all shingles decide on the rest.
 """
 
 from __future__ import annotations
@@ -38,7 +42,8 @@ REGISTERS = 127  # a prime, so that every step size visits all registers
 BANDS, ROWS = 25, 5
 ALL_ASK = 8  # texts of a bucket that are all compared with each other
 ASKERS = 2  # texts that ask all others of a larger bucket
-ANSWERS = 4  # closest pairs that whole texts decide first
+ANSWERS = 4  # closest texts with which the askers of large buckets are compared
+BLOCK = 1024  # texts of a crowd that a task compares with as many others
 BITS = 4  # of each register that are kept to compare sketches
 #: Registers in which similar texts may differ: four standard errors above what is expected at SIMILARITY.
 DIFFER = (1 - SIMILARITY) * (1 - 2.0 ** -BITS)
@@ -47,10 +52,14 @@ MOST_DIFFER = int(REGISTERS * DIFFER + 4 * (REGISTERS * DIFFER * (1 - DIFFER)) *
 SKETCH = T.StructType([T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType()))])
 
 
-def sketch(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+def distinct_shingles(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, their texts, and how often they occur there."""
+    _, first, count = np.unique(hashes ^ scramble(owner.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+    return hashes[first], owner[first], count
+
+
+def sketch(shingle: np.ndarray, text: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
     """The shingle that holds each register: one row per text, 0 where a text has no shingles."""
-    _, first = np.unique(hashes ^ scramble(owner.astype(np.uint64) + np.uint64(1)), return_index=True)
-    shingle, text = hashes[first], owner[first]
     stride = (shingle >> np.uint64(40)) % np.uint64(REGISTERS - 1) + np.uint64(1)
     register = (shingle >> np.uint64(8)) % np.uint64(REGISTERS)
     arrival = np.zeros(len(shingle))
@@ -59,12 +68,12 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     for visit, salt in enumerate(np.arange(1, REGISTERS + 1, dtype=np.uint64) * BASE):
         draw = scramble(shingle + salt)
         uniform = ((draw >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53
-        arrival = arrival - np.log(uniform) * (REGISTERS / (REGISTERS - visit))
+        arrival = arrival - np.log(uniform) * (REGISTERS / (REGISTERS - visit)) / weight
         latest = earliest.reshape(texts, REGISTERS).max(axis=1)
         live = np.flatnonzero(arrival < latest[text])
         if not len(live):
             break
-        shingle, text, arrival = shingle[live], text[live], arrival[live]
+        shingle, text, weight, arrival = shingle[live], text[live], weight[live], arrival[live]
         stride, register = stride[live], (register[live] + stride[live]) % np.uint64(REGISTERS)
         at = text * REGISTERS + register.astype(np.int64)
         np.minimum.at(earliest, at, arrival)
@@ -73,18 +82,30 @@ def sketch(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     return holder.reshape(texts, REGISTERS)
 
 
+def band_keys(held: np.ndarray) -> np.ndarray:
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(held), 1))
+    for row in range(ROWS):
+        keys = scramble(keys * BASE + held[:, row * BANDS:(row + 1) * BANDS])
+    return keys.view(np.int64)
+
+
 @F.pandas_udf(SKETCH)
 def sketched(texts: pd.Series) -> pd.DataFrame:
-    """Band keys, and the low bits of all registers, 64 to a number; null for texts without words."""
+    """Band keys of the sketches, and the low bits of all registers of the even one, 64 to a number; null for texts without words."""
     bands, bits = [], []
     for batch in batches(texts):
-        hashes, owner = shingles(words_of(batch), SHINGLE, len(batch))
-        held = sketch(hashes, owner, len(batch))
-        keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(batch), 1))
-        for row in range(ROWS):
-            keys = scramble(keys * BASE + held[:, row * BANDS:(row + 1) * BANDS])
+        shingle, owner, count = distinct_shingles(*shingles(words_of(batch), SHINGLE, len(batch)))
+        held = sketch(shingle, owner, np.ones(len(shingle)), len(batch))
+        keys = list(band_keys(held))
+        repeating, place = np.unique(owner[count > 1]), np.zeros(len(batch), dtype=np.int64)
+        if len(repeating):
+            place[repeating] = np.arange(len(repeating))
+            own = np.isin(owner, repeating)
+            weighted = sketch(shingle[own], place[owner[own]], 1 + np.log(count[own]), len(repeating))
+            for text, more in zip(repeating, band_keys(weighted), strict=True):
+                keys[text] = np.unique(np.concatenate([keys[text], more]))
         filled = np.bincount(owner, minlength=len(batch)) > 0
-        bands += [k if f else None for k, f in zip(keys.view(np.int64), filled, strict=True)]
+        bands += [k if f else None for k, f in zip(keys, filled, strict=True)]
         low = held[:, None, :] >> np.arange(BITS, dtype=np.uint64)[:, None] & np.uint64(1)
         packed = np.packbits(np.pad(low.astype(np.uint8), ((0, 0), (0, 0), (0, -REGISTERS % 64))), axis=2)
         bits += [b if f else None for b, f in zip(packed.reshape(len(batch), -1).view(np.int64), filled, strict=True)]
@@ -168,18 +189,61 @@ def asked(held: DataFrame, texts: DataFrame) -> DataFrame:
         .filter(F.col("small") | (F.col("place") <= ANSWERS)), "asked")
 
 
-def unmet(held: DataFrame, texts: DataFrame, joined: DataFrame) -> DataFrame:
-    """Likely pairs that share a large bucket but no class yet: ``node``, ``by``, their roots, and how far ``apart``.
+def crowds(held: DataFrame, joined: DataFrame) -> DataFrame:
+    """Texts that share a large bucket but not all a class: ``centre``, ``node``, ``root`` and the ``size`` of the crowd.
 
-    A bucket whose texts are all of one class has none, so large classes cost little here.
+    A bucket gathers around its text with the least hash, so the many buckets that
+    the same texts share have few centres between them.
     """
-    rooted = (held.filter("not small").join(joined, "node", "left")
-              .select("bucket", "node", F.coalesce("root", "node").alias("root")))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    waiting = corpus.store(rooted.join(mixed.select("bucket"), "bucket", "left_semi").join(texts.select("node", "bits"), "node"), "open-buckets")
-    other = waiting.select("bucket", *[F.col(c).alias(f"by_{c}") for c in ("node", "root", "bits")])
-    return (waiting.join(other, "bucket").filter("root < by_root").withColumn("apart", differing("bits", "by_bits"))
-            .filter(F.col("apart") <= MOST_DIFFER).select("node", F.col("by_node").alias("by"), "root", "by_root", "apart").distinct())
+    large = held.filter("not small")
+    centres = large.groupBy("bucket").agg(F.min_by("node", F.xxhash64("node")).alias("centre"))
+    rooted = (large.join(centres, "bucket").select("centre", "node").distinct().join(joined, "node", "left")
+              .select("centre", "node", F.coalesce("root", "node").alias("root")))
+    mixed = (rooted.groupBy("centre").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+             .filter("low < high").select("centre", "size"))
+    return corpus.store(rooted.join(mixed, "centre"), "crowds")
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def shingle_sets(texts: pd.Series) -> pd.Series:
+    """The distinct shingles of each text in ascending order."""
+    out: list[np.ndarray] = []
+    for batch in batches(texts):
+        shingle, owner, _ = distinct_shingles(*shingles(words_of(batch), SHINGLE, len(batch)))
+        order = np.lexsort((shingle.view(np.int64), owner))
+        out += np.split(shingle.view(np.int64)[order], np.searchsorted(owner[order], np.arange(1, len(batch))))
+    return pd.Series(out, dtype=object)
+
+
+def links_between(pair: pd.DataFrame) -> pd.DataFrame:
+    """One link for every two classes with similar texts in two blocks of a crowd."""
+    left, right = (pair[pair["part"] == pair[side].iloc[0]].reset_index(drop=True) for side in ("low", "high"))
+    bits = [np.stack(block["bits"].to_list()).view(np.uint64).reshape(len(block), BITS, -1) for block in (left, right)]
+    sizes = right["shingles"].map(len).to_numpy()
+    roots, nodes = right["root"].to_numpy(), right["node"].to_numpy()
+    found: dict[tuple[int, int], tuple[int, int]] = {}
+    for one, (node, root, own) in enumerate(zip(left["node"], left["root"], left["shingles"], strict=True)):
+        apart = np.bitwise_count(np.bitwise_or.reduce(bits[0][one] ^ bits[1], axis=1)).sum(axis=1)
+        likely = np.flatnonzero((roots != root) & (apart <= MOST_DIFFER) & (np.minimum(sizes, len(own)) >= SIMILARITY * np.maximum(sizes, len(own))))
+        if not len(likely):
+            continue
+        others = np.concatenate([right["shingles"][i] for i in likely])
+        at = np.minimum(np.searchsorted(own, others), len(own) - 1)
+        starts = np.cumsum(sizes[likely]) - sizes[likely]
+        shared = np.add.reduceat(own[at] == others, starts, dtype=np.int64)
+        for i in likely[shared >= SIMILARITY * (len(own) + sizes[likely] - shared)]:
+            found.setdefault((min(root, roots[i]), max(root, roots[i])), (node, nodes[i]))
+    return pd.DataFrame(list(found.values()), columns=["node", "by"], dtype=np.int64)
+
+
+def open_links(crowd: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between the classes of each crowd; every pair of its texts is judged."""
+    sets = corpus.store(texts.join(crowd.select("node").distinct(), "node", "left_semi").select("node", "bits", F.col("keep._at").alias("_at"))
+                        .join(docs.select("_at", "text"), "_at").select("node", "bits", shingle_sets("text").alias("shingles")), "crowd-sets")
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = (crowd.withColumn("part", F.pmod(F.xxhash64("node"), parts).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+             .select("centre", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "root"))
+    return corpus.store(dealt.join(sets, "node").groupBy("centre", "low", "high").applyInPandas(links_between, "node long, by long"), "open-links")
 
 
 def similar_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
@@ -188,19 +252,8 @@ def similar_texts(texts: DataFrame, docs: DataFrame) -> DataFrame:
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
     held = corpus.store(banded.join(sizes, "bucket").select("bucket", "node", (F.col("size") <= ALL_ASK).alias("small")), "buckets")
     joined = components(alike(asked(held, texts), texts, docs))
-
-    # One link joins two classes, so their closest pairs are decided first. What is still apart is decided whole.
-    closest = Window.partitionBy("root", "by_root").orderBy("apart", "node", "by")
-    for first in (True, False):
-        pairs = unmet(held, texts, joined)
-        if first:
-            pairs = pairs.withColumn("place", F.row_number().over(closest)).filter(F.col("place") <= ANSWERS)
-        pairs = corpus.store(pairs.select("node", "by"), "unmet")
-        if pairs.isEmpty():
-            break
-        links = alike(pairs, texts, docs)
-        joined = components(links.unionByName(joined.select("node", F.col("root").alias("by"))))
-    return joined
+    links = open_links(crowds(held, joined), texts, docs)
+    return components(links.unionByName(joined.select("node", F.col("root").alias("by"))))
 
 
 def classes(texts: DataFrame, docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,20 @@ def test_near_copies_equal_brute_force(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {max(g) for g in groups.values()}
 
 
+def test_sketches_agree_at_the_rate_of_probability_jaccard():
+    """Two made-up texts with weighted shingles, under many hash functions."""
+    rng = np.random.default_rng(1)
+    x, y = weights = [{1: 4.0, 2: 1.0, 3: 1.0, 4: 2.0}, {1: 2.0, 2: 3.0, 4: 1.0, 5: 1.0}]
+    rate = sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x | y) for i in x.keys() & y.keys())
+    agreed = []
+    for _ in range(400):
+        names = rng.integers(0, 1 << 63, 6, dtype=np.uint64)
+        shingle = np.array([names[k] for w in weights for k in w])
+        held = near_copies.sketch(shingle, np.repeat([0, 1], [4, 4]), np.array([x for w in weights for x in w.values()]), 2)
+        agreed.append((held[0] == held[1]).mean())
+    assert abs(np.mean(agreed) - rate) < 0.02
+
+
 def test_near_copies_meet_in_large_buckets(spark):
     """Pairs that are alike only to each other, among many texts that share most of their words."""
     rng = random.Random(8)
