@@ -21,7 +21,7 @@ SYLLABLES = ["an", "bel", "cor", "da", "el", "fen", "gor", "ha", "is", "jo", "ka
 
 # Text of generated tweets: this prefix followed by the author id modulo the
 # number of distinct messages.
-MESSAGE_PREFIX = "Engineered data number = "
+MESSAGE_PREFIX = "Today at the harbour, part "
 
 _TWO_TO_53 = float(2 ** 53)
 

@@ -212,8 +212,8 @@ class EventGraph:
 
     @cached_property
     def tweet_lives(self) -> DataFrame:
-        """seq and user_id of accepted tweets with the author's life (al_from), if any."""
-        return self._attach_life(accepted(self.log, TWEET).select("seq", "user_id"), "user_id", "al")
+        """seq, tweet_id and user_id of accepted tweets with the author's life (al_from), if any."""
+        return self._attach_life(accepted(self.log, TWEET).select("seq", F.col("id").alias("tweet_id"), "user_id"), "user_id", "al")
 
     @cached_property
     def authored(self) -> DataFrame:

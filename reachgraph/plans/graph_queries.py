@@ -21,11 +21,11 @@ def graph_of(spark: SparkSession, data_dir: str) -> EventGraph:
 
 
 # -- events ------------------------------------------------------------------
-def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route of each event; rejected ones are also stored, with all their fields."""
+def route_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The route of each event; rejected ones are also stored, with all their fields. ``strict`` fails on the first of them."""
     log = read_event_log(spark, data_dir)
     ev.rejected_events(log).write.parquet(scratch_path(spark, "quarantine"))
-    return ev.route_events(log)
+    return ev.route_events(log, strict)
 
 
 def tweet_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +118,9 @@ def users_alive_at(spark: SparkSession, data_dir: str, s: int | None = None) ->
     return lookups.users_alive_at(graph_of(spark, data_dir), s)
 
 
-def followers_of_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def followers_of_hot(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
     """The audiences of celebrity accounts."""
-    return lookups.followers_of_hot(graph_of(spark, data_dir))
+    return lookups.followers_of_hot(graph_of(spark, data_dir), min_share)
 
 
 def follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
