@@ -172,7 +172,7 @@ class EventGraph:
     @cached_property
     def tweets(self) -> DataFrame:
         """Accepted tweet events with their id's message id, first time and seq."""
-        tw = accepted(self.log, TWEET).select("seq", F.col("id").alias("tweet_id"), "user_id", "ts", "code")
+        tw = accepted(self.log, TWEET).select("seq", F.col("id").alias("tweet_id"), "user_id", "ts", "msg", "code")
         first = self.tweet_index.select("tweet_id", "msg_id", F.col("ts").alias("first_ts"),
                                         "first_seq")
         return tw.join(first, "tweet_id")
@@ -222,8 +222,8 @@ class EventGraph:
 
     @cached_property
     def authorship(self) -> DataFrame:
-        """Tweet events whose author is live: the tweeted edges."""
-        return self.authored.filter(F.col("al_from").isNotNull())
+        """Tweet events whose author is live: the tweeted edges, without texts."""
+        return self.authored.filter(F.col("al_from").isNotNull()).drop("msg")
 
     # -- views ------------------------------------------------------------
     @cached_property
