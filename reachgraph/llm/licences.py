@@ -1,14 +1,15 @@
 """Licence notices: exact phrases, and an exact set-similarity join with templates.
 
-A text block is a line, or the words around a line break, as many on each side
-as the longest template can have there; so a notice is found however it is
-wrapped. A template is found in a block that holds at least ``CONTAINMENT`` of
-the template's distinct words. The join never compares a
-block with all templates. Words are ordered by how rare they are in the
-corpus, and a block and a template can only reach the threshold if they share
-a word among the first few of both (prefix filter), have enough words at all
-(length filter) and enough words after the shared one (position filter). What
-passes is compared in full, so no match is lost.
+A template is found where a stretch of text, at most ``SLACK`` words longer than
+the template, holds at least ``CONTAINMENT`` of its distinct words. Line breaks
+play no part, so a notice is found however it is wrapped, and words scattered
+over a long line are none. Texts are cut into overlapping blocks, and each
+stretch lies whole in one of them. The join never compares a block with all
+templates. Words are ordered by how rare they are in the corpus, and a block and
+a template can only reach the threshold if they share a word among the first few
+of both (prefix filter), have enough words at all (length filter) and enough
+words after the shared one (position filter). What passes is compared stretch by
+stretch, so no match is lost.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from reachgraph.llm import corpus
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CONTAINMENT = 0.9
+SLACK = 2
 
 #: Phrases that name a licence wherever they stand, with their labels.
 PHRASES = {
@@ -65,78 +67,78 @@ def places(words: Column, phrase: str) -> Column:
                   F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), here)).otherwise(F.array().cast("array<int>"))
 
 
-def scanned(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+def scanned(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT, slack: int = SLACK) -> DataFrame:
     """Per row of ``docs``: word count, phrase places, and blocks that could hold a template.
 
-    A block is kept as the template words that it has, and only if there are
-    enough of them for the least demanding template. As it may lack few words of
-    a template, it must also have one of any few more; the longest are asked for.
+    A block is kept with its template words in place and all others empty, and only
+    if there are enough of them for the least demanding template. As it may lack few
+    words of a template, it must also have one of any few more; the longest are asked for.
     """
     sets = [sorted(set(text.split())) for text, _ in templates]
-    vocabulary = F.array(*[F.lit(w) for w in sorted({w for s in sets for w in s})])
+    vocabulary = sorted({w for s in sets for w in s})
     least = min(needed(s, containment) for s in sets)
     telling = F.array(*[F.lit(w) for w in sorted({
         w for s in sets for w in sorted(s, key=len, reverse=True)[:len(s) - needed(s, containment) + 1]})])
-    reach = max(len(text.split()) for text, _ in templates) - 1
-    lines = F.transform(F.split(corpus.folded(F.col("text")), "\n"),
-                        lambda line: F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
+    reach = max(len(text.split()) for text, _ in templates) + slack
     found = F.array(*[F.struct(F.lit(label).alias("label"), places(F.col("_words"), phrase).alias("at"))
                       for phrase, label in PHRASES.items()])
-    opens = F.flatten(F.transform("_lines", lambda words: F.transform(words, lambda _, i: i == 0)))
-    breaks = F.filter(F.transform(opens, lambda first, i: F.when(first, i)), lambda i: i > 0)
-    wrapped = F.transform(breaks, lambda i: F.slice("_words", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach))
-    return (docs.select("doc_id", lines.alias("_lines"))
-            .select("doc_id", "_lines", F.flatten("_lines").alias("_words"))
-            .select("doc_id", "_words", F.concat("_lines", wrapped).alias("_blocks"))
+    blocks = F.when(F.arrays_overlap(telling, "_words"), F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("_words"), F.lit(1)), F.lit(reach)), lambda at: F.slice("_words", at, 2 * reach)))
+    return (docs.select("doc_id", F.regexp_extract_all(corpus.folded(F.col("text")), F.lit(WORD), F.lit(0)).alias("_words"))
             .select(F.monotonically_increasing_id().alias("row"), "doc_id",
                     F.size("_words").cast("long").alias("n_words"),
                     F.filter(found, lambda f: F.size(f["at"]) > 0).alias("found"),
-                    F.filter(F.transform(F.filter("_blocks", lambda words: F.arrays_overlap(telling, words)),
-                                         lambda words: F.array_intersect(vocabulary, words)),
-                             lambda held: F.size(held) >= least).alias("blocks")))
+                    F.filter(F.transform(F.filter(blocks, lambda words: F.arrays_overlap(telling, words)), lambda words: F.transform(
+                                 words, lambda w: F.when(w.isin(vocabulary), w).otherwise(""))),
+                             lambda held: F.size(F.array_distinct(held)) >= least).alias("blocks")))
 
 
-def similar_blocks(blocks: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """``row``, ``label`` and ``share`` for every block that holds enough of a template.
+def similar_blocks(blocks: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT, slack: int = SLACK) -> DataFrame:
+    """``row``, ``label`` and ``share`` for every block with a stretch that holds enough of a template.
 
-    ``blocks`` has ``row`` and ``held``, a block's distinct template words. The
-    templates are a fixed list, so their words, the counts of these and their
-    side of the join are always small.
+    ``blocks`` has ``row`` and ``block``, its words with all that no template has left
+    empty. The templates are a fixed list, so their words, the counts of these and
+    their side of the join are always small.
     """
-    seen = {r["word"]: r["n"] for r in blocks.select(F.explode("held").alias("word"))
+    seen = {r["word"]: r["n"] for r in blocks.select(F.explode(F.array_distinct("block")).alias("word"))
             .groupBy("word").agg(F.count("*").alias("n")).collect()}
-    sets = [(label, set(text.split())) for text, label in templates]
-    rarest_first = sorted(set().union(*(words for _, words in sets)), key=lambda w: (seen.get(w, 0), w))
-    listed = [(label, [w for w in rarest_first if w in words], needed(list(words), containment)) for label, words in sets]
-    least = min(need for *_, need in listed)
+    sets = [(label, set(text.split()), len(text.split()) + slack) for text, label in templates]
+    rarest_first = sorted(set().union(*(words for _, words, _ in sets)), key=lambda w: (seen.get(w, 0), w))
+    listed = [(label, [w for w in rarest_first if w in words], needed(list(words), containment), span)
+              for label, words, span in sets]
+    least = min(need for _, _, need, _ in listed)
 
     prefixes = F.explode(F.array(*[
         F.struct(F.lit(label).alias("label"), F.array(*map(F.lit, words)).alias("words"), F.lit(need).alias("need"),
-                 F.lit(i).alias("i"), F.lit(words[i]).alias("word"))
-        for label, words, need in listed for i in range(len(words) - need + 1)]))
+                 F.lit(span).alias("span"), F.lit(i).alias("i"), F.lit(words[i]).alias("word"))
+        for label, words, need, span in listed for i in range(len(words) - need + 1)]))
     wanted = blocks.sparkSession.range(1).select(prefixes.alias("t")).select("t.*")
-    in_order = F.array_intersect(F.array(*map(F.lit, rarest_first)), "held")
-    block_words = (blocks.select("row", in_order.alias("held")).select("row", "held", F.posexplode("held").alias("j", "word"))
+    in_order = F.array_intersect(F.array(*map(F.lit, rarest_first)), "block")
+    block_words = (blocks.select("row", "block", in_order.alias("held"))
+                   .select("row", "block", "held", F.posexplode("held").alias("j", "word"))
                    .filter(F.col("j") <= F.size("held") - least))
-    shared = F.size(F.array_intersect("words", "held"))
+    stretches = F.sequence(F.lit(1), F.greatest(F.size("block") - F.col("span") + 1, F.lit(1)))
+    shared = F.array_max(F.transform(stretches, lambda at: F.size(F.array_intersect("words", F.slice("block", at, F.col("span"))))))
     return (block_words.join(F.broadcast(wanted), "word")
             .filter(F.size("held") >= F.col("need"))
             .filter(F.least(F.size("words") - F.col("i"), F.size("held") - F.col("j")) >= F.col("need"))
-            .filter(shared >= F.col("need"))
-            .select("row", "label", (shared / F.size("words")).alias("share")))
+            .filter(F.size(F.array_intersect("words", "held")) >= F.col("need"))
+            .select("row", "label", "need", F.size("words").alias("of"), shared.alias("shared"))
+            .filter("shared >= need").select("row", "label", (F.col("shared") / F.col("of")).alias("share")))
 
 
-def scan_licences(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+def scan_licences(docs: DataFrame, templates=TEMPLATES, containment: float = CONTAINMENT,
+                  slack: int = SLACK) -> DataFrame:
     """One row per row of ``docs`` with its licence phrases, notices and labels.
 
     Needs ``doc_id`` and ``text``; null text is empty and has no words. ``n_base``
     counts all places of ``PHRASES``, ``first_word`` and ``last_word`` are their
     smallest and largest start. ``score`` is 1 with a phrase, else the largest
-    share of a template that a block holds, 0 below the threshold. Repeated rows
+    share of a template that a stretch holds, 0 below the threshold. Repeated rows
     are judged each for itself; further columns play no part.
     """
-    rows = corpus.store(scanned(docs, templates, containment), "licence-scan")
-    near = (similar_blocks(rows.select("row", F.explode("blocks").alias("held")), templates, containment)
+    rows = corpus.store(scanned(docs, templates, containment, slack), "licence-scan")
+    near = (similar_blocks(rows.select("row", F.explode("blocks").alias("block")), templates, containment, slack)
             .groupBy("row").agg(F.collect_set("label").alias("near"), F.max("share").alias("share")))
     starts = F.flatten("found.at")
     base = F.array_distinct("found.label")
