@@ -9,9 +9,11 @@ regular expression without alternatives, so it reads in one way only.
 Tasks align the pages they hold, one wrapper for each host, and wrappers are
 aligned with each other in the same way, in parts and then the parts. So no task
 ever needs all pages of a host. The wrapper tells where the hosts' pages carry
-the same words everywhere, which is template text, and which part of a page
-varies most, which is the article if no tag names it. How many pages carry a
-text is told by a sample of the host's pages in which copies are one page.
+the same words everywhere, which is template text, and which part of a page has
+nearly all of what is written for that page, which is the article. Tag names,
+classes and ids are hints to this: they rule out menus and the like, and an
+article tag says where to look first. How many pages carry a text is told by a
+sample of the host's pages in which copies are one page.
 """
 
 from __future__ import annotations
@@ -50,34 +52,46 @@ OUTSIDE = frozenset("nav header footer aside form button dialog menu head".split
 AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header"
                     r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing"
                     r"|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Classes of adverts within a paragraph.
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|promo\w*|sponsor\w*)(?:$|[\s_-])", re.I)
+#: Classes that only say whether a page has such a part.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.I)
 ARTICLE = frozenset(("article", "main"))
 PARTS = 16  # per host, in the first of the two steps
-PAGES = 10  # different ones that must carry the same text before it counts as the template's
-NEARLY_ALL = 0.9  # the share of the host's different pages that must carry it, too
+PAGES = 3  # different ones that must carry the same text before it counts as the template's
+NEARLY_ALL = 0.9  # the share of the host's different pages that must carry it, too, and of its text that the article has
 SAMPLE = 64  # pages of a host by which that share is measured; of fewer pages it is exact
 
 
+def named(attributes: str) -> str:
+    """The classes, id and role of a tag."""
+    return " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(attributes))
+
+
 @dataclass
 class Block:
     path: str  # the block tags down to the text, with their classes and ids
     text: str
-    zone: int  # 1 in an article, -1 in a menu, form, advert or the like, 0 elsewhere
+    zone: int  # 1 in an article, -1 in a menu, form, advert or the like, -2 in an article within these, 0 elsewhere
 
 
-def blocks_of(page: str) -> list[Block]:
+def blocks_of(page: str, hints: bool = True) -> list[Block]:
     """The page's texts by block tag, character references decoded, white space as one space.
 
-    Scripts, styles, comments and other raw text are left out. Tags may lack
-    their end; a page that breaks off ends all that is open.
+    Scripts, styles, comments and other raw text are left out, and so are adverts
+    within a paragraph. Tags may lack their end; a page that breaks off ends all
+    that is open. Without ``hints`` all texts are in zone 0.
     """
     found: list[Block] = []
     path: list[tuple[str, str, int]] = []
     held: list[str] = []
-    at = 0
+    advert: list[str] = []  # the open tags of an advert within a paragraph, and the text's length before it
+    before = at = 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
+        advert.clear()
         if text:
             found.append(Block("/".join(step for _, step, _ in path), text, path[-1][2] if path else 0))
 
@@ -89,6 +103,14 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if tag in INLINE:
             held.append(" " * (tag == "br"))
+            if token["close"]:
+                if advert and tag == advert[-1]:
+                    advert.pop()
+                    if not advert:
+                        del held[before:]
+            elif hints and tag not in EMPTY and (tag == advert[-1] if advert else ADVERT.search(named(token["rest"]))):
+                before = before if advert else len(held)
+                advert.append(tag)
             continue
         end_block()
         if token["close"]:
@@ -100,13 +122,13 @@ def blocks_of(page: str) -> list[Block]:
             path.pop()
         if tag in EMPTY:
             continue
-        named = " ".join(value.strip("\"'") for _, value in ATTRIBUTE.findall(token["rest"]))
+        names = named(token["rest"])
         zone = path[-1][2] if path else 0
-        if tag in ARTICLE and not any(name in ARTICLE for name, *_ in path):
-            zone = 1
-        elif tag in OUTSIDE or (tag not in ("html", "body") and AROUND.search(named)):
+        if hints and tag in ARTICLE and not any(name in ARTICLE for name, *_ in path):
+            zone = 1 if zone == 0 else -2
+        elif hints and (tag in OUTSIDE or (tag not in ("html", "body") and AROUND.search(LAYOUT.sub("", names)))):
             zone = -1
-        step = re.sub(r"\d+", "0", f"{tag}.{named}".replace("/", " ") if named else tag)
+        step = tag + re.sub(r"\d+", "0", f".{names}".replace("/", " ") if names else "")
         path.append((tag, step, zone))
     held.append(page[at:])
     end_block()
@@ -122,21 +144,23 @@ def sampled(pages: list[int], more: list[int]) -> list[int]:
 
 @dataclass
 class Part:
-    """One place of a wrapper. ``text`` is None for a slot; ``chars`` counts all that stood there.
+    """One place of a wrapper. ``text`` is None for a slot.
 
+    ``weight`` sums the squared lengths of all texts that stood there, so that a few
+    paragraphs outweigh many short entries of a menu.
     ``pages`` has the digests of the pages with this place, the smallest ``SAMPLE`` of them in order.
     """
     path: str
     text: str | None
     zone: int
     pages: list[int]
-    chars: int = 0
+    weight: int = 0
     optional: bool = False
     repeated: bool = False
 
     def joined(self, other: Part, repeated: bool = False) -> Part:
         return Part(self.path, self.text if self.text == other.text else None, self.zone,
-                    sampled(self.pages, other.pages), self.chars + other.chars,
+                    sampled(self.pages, other.pages), self.weight + other.weight,
                     self.optional or other.optional, repeated or self.repeated or other.repeated)
 
 
@@ -167,12 +191,12 @@ def aligned(wrapper: list[Part], other: list[Part]) -> list[Part]:
     return folded(out)
 
 
-def wrapper_of(page: str) -> list[Part]:
+def wrapper_of(page: str, hints: bool = True) -> list[Part]:
     """The page as a wrapper; pages that differ only in menus, adverts and the like have one digest."""
-    blocks = blocks_of(page)
+    blocks = blocks_of(page, hints)
     words = "\n".join(b.text for b in blocks if b.zone >= 0).encode("utf-8", "replace")
     digest = [int.from_bytes(hashlib.blake2b(words, digest_size=5).digest())]
-    return folded([Part(b.path, b.text, b.zone, digest, chars=len(b.text)) for b in blocks])
+    return folded([Part(b.path, b.text, b.zone, digest, weight=len(b.text) ** 2) for b in blocks])
 
 
 WRAPPER = "host string, part int, wrapper string"
@@ -206,12 +230,17 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             .select("host", "wrapper"))
 
 
+def within(path: str, container: str) -> bool:
+    return not container or path == container or path.startswith(f"{container}/")
+
+
 def layout(wrapper: list[Part]) -> dict:
-    """What a reader needs of a wrapper: its template texts, and the tag that holds most of what varies.
+    """What a reader needs of a wrapper: its template texts, and the container of the article.
 
     Text counts as the template's only outside articles, on nearly all different
     pages of the host, and where other text varies; else the pages are copies of
-    each other.
+    each other. The article's container is the innermost one with nearly all
+    other text. Where no tag names an article, it has the pages' titles, too.
     """
     everywhere: list[int] = []
     carriers: dict[tuple[str, str], list[int]] = {}
@@ -220,14 +249,30 @@ def layout(wrapper: list[Part]) -> dict:
         if p.zone == 0 and p.text is not None:
             carriers[p.path, p.text] = sampled(carriers.get((p.path, p.text), p.pages), p.pages)
     varied = any(p.zone == 0 and p.text is None for p in wrapper)
-    fixed = [list(place) for place, pages in carriers.items()
-             if varied and len(pages) >= PAGES and len({*pages} & {*everywhere}) >= NEARLY_ALL * len(everywhere)]
-    weight: dict[str, int] = {}
-    for p in wrapper:
-        if p.zone == 0 and p.text is None:
-            parent = p.path.rpartition("/")[0]
-            weight[parent] = weight.get(parent, 0) + p.chars
-    return {"fixed": fixed, "body": max(weight, key=lambda k: (weight[k], k)) if weight else ""}
+    fixed = {place for place, pages in carriers.items()
+             if varied and len(pages) >= PAGES and len({*pages} & {*everywhere}) >= NEARLY_ALL * len(everywhere)}
+
+    zone = max((p.zone for p in wrapper if p.zone >= 0), default=0)
+    own = [p for p in wrapper if p.zone == zone and (p.path, p.text) not in fixed]
+    weight: dict[str, int] = {"": 0}
+    for p in own:
+        steps = p.path.split("/")
+        for depth in range(len(steps)):
+            container = "/".join(steps[:depth])
+            weight[container] = weight.get(container, 0) + p.weight
+    titles = [p.path for p in own if zone == 0 and re.match(r"h1\b", p.path.rpartition("/")[2])]
+    body = max((c for c, w in weight.items() if w >= NEARLY_ALL * weight[""] and all(within(t, c) for t in titles)),
+               key=lambda c: (c.count("/") + bool(c), c))
+    return {"fixed": sorted(fixed), "body": body}
+
+
+def article_of(page: str, fixed: set[tuple[str, str]], body: str, hints: bool = True) -> str:
+    """The page's blocks in the article's container, one a line; a page without it is read by its tags alone."""
+    found = blocks_of(page, hints)
+    inside = [b for b in found if b.zone >= 0 and within(b.path, body)]
+    for zone in (1, 0, -2):
+        inside = inside or [b for b in found if b.zone == zone]
+    return "\n".join(b.text for b in inside if (b.path, b.text) not in fixed)
 
 
 @F.pandas_udf(T.StringType())
@@ -243,11 +288,8 @@ def article_text(pages: pd.Series, layouts: pd.Series) -> pd.Series:
     def read(page: str, plan: str) -> str:
         if plan not in known:
             known[plan] = json.loads(plan)
-        fixed, body = ({tuple(f) for f in known[plan]["fixed"]}, known[plan]["body"])
-        found = blocks_of(page)
-        inside = [b for b in found if b.zone == 1] or [
-            b for b in found if b.zone == 0 and (b.path == body or b.path.startswith(f"{body}/") or not body)]
-        return "\n".join(b.text for b in inside if (b.path, b.text) not in fixed)
+            known[plan]["fixed"] = {tuple(place) for place in known[plan]["fixed"]}
+        return article_of(page, **known[plan])
     return pd.Series([read(p, w) for p, w in zip(pages, layouts, strict=True)], dtype=object)
 
 
@@ -261,11 +303,12 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     columns pass through.
     """
     page = F.coalesce("html", F.lit(""))
+    host, plan = corpus.unused("_host", pages), corpus.unused("_layout", pages)
     layouts = corpus.store(learn_wrappers(pages.select(host_of(F.col("url")).alias("host"), page.alias("html")))
-                           .select(F.col("host").alias("_host"), layout_of("wrapper").alias("_layout")), "page-layouts")
-    return (pages.withColumn("_host", host_of(F.col("url"))).join(layouts, "_host", "left")
-            .withColumn("text", article_text(page, F.coalesce("_layout", F.lit('{"fixed": [], "body": ""}'))))
-            .drop("_host", "_layout"))
+                           .select(F.col("host").alias(host), layout_of("wrapper").alias(plan)), "page-layouts")
+    return (pages.withColumn(host, host_of(F.col("url"))).join(layouts, host, "left")
+            .withColumn("text", article_text(page, F.coalesce(plan, F.lit('{"fixed": [], "body": ""}'))))
+            .drop(host, plan))
 
 
 def article_report(spark: SparkSession, data_dir: str) -> DataFrame:
