@@ -11,6 +11,9 @@ in capitals or in lower case throughout. So each window is joined under several
 templates, from its plain words to one with every capitalised word replaced, and
 one that both sides have is enough.
 
+A window made mostly of placeholders says little, as many sums look alike. It
+counts only if it is the whole question, however long, and has a few other words.
+
 A Bloom filter of fixed size with the benchmark's windows travels to the
 documents, so only windows that can match are ever shuffled.
 """
@@ -23,6 +26,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reachgraph.llm import corpus
 from reachgraph.llm.bloom import Bloom, build
@@ -30,7 +34,8 @@ from reachgraph.llm.exact_copies import located
 from reachgraph.llm.ragged import BASE, Words, batches, scramble, words_of
 
 WINDOW = 13  # words; a shorter question is one window
-LITERAL = 0.5  # the share of a template that must not be placeholders; the plain words of a window always count
+LITERAL = 0.5  # the share of a window that must not be placeholders, unless it is a whole question
+FEW = 4  # words of a whole question that must not be placeholders; its plain words always count
 FILTER_BITS, FILTER_HASHES = 1 << 24, 2
 
 #: Words that are a unit when a number stands before them.
@@ -76,10 +81,10 @@ def pattern(values: Iterable[int]) -> int:
     return code
 
 
-def windows(texts: list[bytes], lengths: list[int], known: Bloom | None = None) -> list[list[tuple[int, int, int, int]]]:
-    """For each text (position, length, template hash, pattern) of its windows, or of those that ``known`` may have.
+def windows(texts: list[bytes], lengths: list[int], known: Bloom | None = None) -> list[list[tuple[int, int, int, int, bool]]]:
+    """For each text (position, length, template hash, pattern, sparse) of its windows, or of those that ``known`` may have.
 
-    A window has one entry for each of its templates that differ.
+    A window has one entry for each of its templates that differ. Sparse ones are mostly placeholders.
     """
     words = words_of(texts)
     hashes = words.hash
@@ -88,7 +93,7 @@ def windows(texts: list[bytes], lengths: list[int], known: Bloom | None = None)
     powers = np.multiply.accumulate(np.append(np.uint64(1), np.full(len(hashes), BASE, dtype=np.uint64)))
     back = powers[::-1] * np.uint64(pow(int(BASE), -len(hashes), 1 << 64))
     whole = {length: np.flatnonzero(words.text[: max(len(hashes) - length + 1, 0)] == words.text[length - 1:]) for length in lengths}
-    out: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+    out: list[list[tuple[int, int, int, int, bool]]] = [[] for _ in texts]
     narrower = np.zeros(len(hashes) + 1, dtype=np.int64)
     for step, (codes, replaced) in enumerate(templates(words)):
         held = np.cumsum(np.append(0, replaced))
@@ -96,7 +101,7 @@ def windows(texts: list[bytes], lengths: list[int], known: Bloom | None = None)
         for length, at in whole.items():
             if step:
                 count = held[at + length] - held[at]
-                at = at[(count > narrower[at + length] - narrower[at]) & (count <= (1 - LITERAL) * length)]
+                at = at[(count > narrower[at + length] - narrower[at]) & (length - count >= min(LITERAL * length, FEW))]
             joined = scramble((sums[at + length] - sums[at]) * back[at] + np.uint64(length))
             if known is not None:
                 sure = known.has(joined.view(np.int64), scramble(joined + BASE).view(np.int64))
@@ -104,20 +109,27 @@ def windows(texts: list[bytes], lengths: list[int], known: Bloom | None = None)
             for i, h in zip(at.tolist(), joined.view(np.int64).tolist(), strict=True):
                 slots = hashes[i:i + length][replaced[i:i + length]].tolist() if held[i + length] > held[i] else ()
                 text = words.text[i]
-                out[text].append((int(i - begins[text]), length, h, pattern(slots)))
+                out[text].append((int(i - begins[text]), length, h, pattern(slots), len(slots) > (1 - LITERAL) * length))
         narrower = held
     return out
 
 
 def window_column(lengths: list[int], known: Bloom | None = None):
     """``windows`` as a function of a text column."""
-    @F.pandas_udf("array<struct<at:int,length:int,hash:bigint,slots:bigint>>")
+    @F.pandas_udf("array<struct<at:int,length:int,hash:bigint,slots:bigint,sparse:boolean>>")
     def found(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("at", "length", "hash", "slots"), w, strict=True)) for w in text]
+        return pd.Series([[dict(zip(("at", "length", "hash", "slots", "sparse"), w, strict=True)) for w in text]
                           for batch in batches(texts) for text in windows(batch, lengths, known)], dtype=object)
     return found
 
 
+@F.pandas_udf(T.BooleanType())
+def mostly_slots(texts: pd.Series, lengths: pd.Series) -> pd.Series:
+    """Whether a question as a whole is mostly placeholders."""
+    return pd.Series([any(sparse for *_, sparse in windows([text.encode("utf-8", "replace")], [length])[0])
+                      for text, length in zip(texts, lengths, strict=True)], dtype=bool)
+
+
 def second_hash(first: np.ndarray) -> np.ndarray:
     return scramble(first.view(np.uint64) + BASE).view(np.int64)
 
@@ -137,9 +149,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text"), words.alias("words")).filter("words > 0")
-    lengths = sorted(r[0] for r in items.select(F.least("words", F.lit(WINDOW))).distinct().collect())
-    own = F.filter(window_column(lengths)("text"), lambda w: w["length"] == F.least("words", F.lit(WINDOW)))
-    wanted = corpus.store(items.select("item_id", "words", F.explode(own).alias("w")).select("item_id", "words", "w.*").distinct(),
+    whole = items.filter(F.col("words") > WINDOW).filter(mostly_slots("text", "words")).select("words")
+    lengths = sorted(r[0] for r in items.select(F.least("words", F.lit(WINDOW))).union(whole).distinct().collect())
+    own = F.filter(window_column(lengths)("text"), lambda w: w["length"] == F.when(w["sparse"], F.col("words")).otherwise(
+        F.least("words", F.lit(WINDOW))))
+    wanted = corpus.store(items.select("item_id", "words", F.explode(own).alias("w")).select("item_id", "words", "w.*").drop("sparse").distinct(),
                           "benchmark-windows")
 
     @F.pandas_udf("bigint")
