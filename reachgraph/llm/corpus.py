@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,3 +45,19 @@ def unused(name: str, df: DataFrame) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def keeps_own(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Makes an operator pass on own columns that are named like its working columns.
+
+    Working columns begin with an underscore. Own columns that do have other names
+    while the operator runs and get theirs back in its result.
+    """
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        aside = {own: unused(f"own{own}", docs) for own in docs.columns if own.startswith("_")}
+        if not aside:
+            return operator(docs, *args, **kwargs)
+        out = operator(docs.withColumnsRenamed(aside), *args, **kwargs)
+        return out.withColumnsRenamed({other: own for own, other in aside.items()})
+    return run

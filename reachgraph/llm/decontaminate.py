@@ -169,6 +169,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  ((F.max(F.col("at") + F.col("length")) - F.min("at")) / F.max("words")).alias("share")))
 
 
+@corpus.keeps_own
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a window of a benchmark question, and its own columns only."""
     addressed = located(docs)

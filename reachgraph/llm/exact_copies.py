@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachgraph.llm import corpus
+from reachgraph.operators.joins import DEFAULT_MIN_SHARE, spread_join
 from reachgraph.session import scratch_path
 
 STATE_STORE = {
@@ -32,6 +33,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 
+PIECE_ROWS = 1000  # copies of one text that a task compares; a text with more is spread
+
 
 def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
@@ -97,6 +100,19 @@ class CopyRegistry:
                             F.col("value")[values[1]].alias("rows"))
 
 
+def crowded(groups: DataFrame) -> dict[int, list[str]]:
+    """Digests with a large share of all rows, by the number of tasks to spread each over.
+
+    At most ``1 / DEFAULT_MIN_SHARE`` digests can hold such a share.
+    """
+    total = groups.agg(F.sum("rows")).first()[0] or 0
+    spread: dict[int, list[str]] = {}
+    for digest, rows in (groups.filter((F.col("rows") >= total * DEFAULT_MIN_SHARE) & (F.col("rows") > PIECE_ROWS))
+                         .select("digest", "rows").collect()):
+        spread.setdefault(1 << (rows // PIECE_ROWS).bit_length(), []).append(digest)
+    return spread
+
+
 def _judged(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """``docs`` with ``_copy_keep``, ``_copy_rows``, ``_copy_sha`` and ``_copy_kept``."""
     docs = located(docs)
@@ -105,10 +121,11 @@ def _judged(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     groups = corpus.store(registry.groups(), "digests")
     text = corpus.folded(F.col("text"))
 
-    # Whole texts of the hits, one row for each text and task before the shuffle.
-    hits = groups.filter("rows > 1").select("digest")
-    texts = (docs.select(digest(text).alias("digest"), text.alias("body"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), "_at").alias("keep"))
-             .join(hits, "digest", "left_semi")
+    # Whole texts of the hits. The copies of a crowded text meet in several tasks, each of which passes one on.
+    hits = groups.filter("rows > 1").select(F.col("digest").alias("hit"))
+    texts = docs.select(digest(text).alias("digest"), text.alias("body"),
+                        F.struct(F.col("doc_id").cast("long").alias("doc_id"), "_at").alias("keep"))
+    texts = (spread_join(texts, "digest", hits, "hit", None, crowded(groups), "left_semi", spread_by=["keep"])
              .groupBy("digest", "body").agg(F.max("keep").alias("keep"), F.count("*").alias("rows"))
              .select("digest", sha256(F.col("body")).alias("own"), "keep", "rows"))
     texts = corpus.store(texts, "hit-texts")
@@ -146,6 +163,7 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
         F.col("_copy_kept").alias("kept"), F.col("_copy_sha").alias("text_sha256"))
 
 
+@corpus.keeps_own
 def drop_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """``docs`` without all but one row of each text, with its own columns only."""
     return _judged(docs, digest).filter("_copy_kept").select(*docs.columns)

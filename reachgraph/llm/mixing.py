@@ -110,6 +110,7 @@ def with_copies(sized: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("_mix_copies", F.col("_mix_whole") + extra.cast("long")))
 
 
+@corpus.keeps_own
 def mix(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2), share: float = 1.5, epochs: float = 2.0,
         seed: int = 17) -> DataFrame:
     """The mixed corpus: rows of ``docs``, repeated as the targets ask, with ``repetition`` from 1.

@@ -282,6 +282,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
                     (F.col("_at") == F.col("class_keep._at")).alias("kept")))
 
 
+@corpus.keeps_own
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class of near-duplicates, and its own columns only."""
     addressed = located(docs)

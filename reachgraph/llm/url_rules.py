@@ -100,6 +100,7 @@ def listed_in(levels: list[bloom.Bloom], hashes: np.ndarray) -> np.ndarray:
     return passed % 2 == 1
 
 
+@corpus.keeps_own
 def judge_urls(urls: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFrame:
     """``urls`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
