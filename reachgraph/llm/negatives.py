@@ -63,15 +63,17 @@ def scored(rows: DataFrame, anchors: DataFrame, pick: Callable, schema: str) ->
     down, across = (max(1, -(-df.count() // BLOCK)) for df in (rows, anchors))
 
     def work(some: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if some.empty or others.empty:  # such a side may come without columns
+            return pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
         others = others.sort_values("vec_id", ignore_index=True)
-        width = max([len(v) for side in (some, others) for v in side["vector"]], default=0)
+        width = max(len(v) for side in (some, others) for v in side["vector"])
         right = matrix(others["vector"], width)
         parts = [some.iloc[at:at + CHUNK].reset_index(drop=True) for at in range(0, len(some), CHUNK)]
-        found = [pick(part, others, products(matrix(part["vector"], width), right)) for part in parts if len(others)]
-        return pd.concat(found) if found else pd.DataFrame(columns=[c.split()[0] for c in schema.split(", ")])
+        return pd.concat([pick(part, others, products(matrix(part["vector"], width), right)) for part in parts])
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+        # Both sides need keys of one type: Spark hashes equal numbers of different types to different tasks.
+        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
     return (dealt(anchors, "across", across, "down", down).groupBy("down", "across")
             .cogroup(dealt(rows, "down", down, "across", across).groupBy("down", "across")).applyInPandas(work, schema))

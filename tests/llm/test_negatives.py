@@ -33,6 +33,20 @@ def test_mining_equals_a_full_search(spark, monkeypatch, seed):
     assert negatives.mine(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_blocks_meet_when_each_has_its_own_task(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "BLOCK", 40)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small tables would else share one task
+    try:
+        rng = random.Random(7)
+        rows = [(i, rng.randrange(3), [rng.randrange(-1, 5) for _ in range(4)]) for i in range(150)]
+        got = negatives.mine(spark.createDataFrame([(*r, "x", 1) for r in rows], ROWS), F.col("vec_id") % 2 == 0)
+        assert sorted(tuple(r) for r in got.collect()) == expected(rows, lambda i: i % 2 == 0, 50, 95)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_large_numbers_stay_exact(spark):
     big = 2 ** 28 - 1
     rows = [(1, 0, [big, 1]), (2, 0, [big, 0]), (3, 1, [big - 2 ** 24, 1]), (4, 1, [big - 2 ** 24, 2])]
