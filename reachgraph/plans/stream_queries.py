@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachgraph.schema import LINE_SCHEMA, RECORD_SCHEMA
 from reachgraph.session import scratch_path
+from reachgraph.sources.tables import stream_table
 from reachgraph.streaming import counters, graph_stream
 
 
 def _graph_run(spark: SparkSession, data_dir: str) -> graph_stream.GraphStream:
-    records = graph_stream.record_stream(spark, data_dir, glob="event_records.parquet")
     root = scratch_path(spark, "graph_stream")
-    return graph_stream.run_graph_stream(spark, records, root + "/state", root + "/checkpoint")
+    return graph_stream.run_graph_stream(spark, _records(spark, data_dir), root + "/state", root + "/checkpoint")
 
 
 def graph_maintenance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,11 @@ def stream_reach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_stream.record_stream(spark, data_dir, glob="event_records.parquet")
+    return stream_table(spark, data_dir, "event_records", RECORD_SCHEMA)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reachgraph.schema import LINE_SCHEMA
-    return (spark.readStream.schema(LINE_SCHEMA).option("pathGlobFilter", "chunk_lines.parquet")
-            .parquet(data_dir))
+    return stream_table(spark, data_dir, "chunk_lines", LINE_SCHEMA)
 
 
 def _run_batches(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:

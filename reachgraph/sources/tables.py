@@ -21,6 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of part files.
+
+    The name is given as a pattern that fits itself alone, since Spark refuses to
+    stream a single file by its plain path.
+    """
+    return spark.readStream.schema(schema).parquet(table_path(data_dir, f"[{name[0]}]{name[1:]}"))
+
+
 def read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event log: one row per event, copies possible."""
     return read_table(spark, data_dir, "event_log").select(*EVENT_COLUMNS)

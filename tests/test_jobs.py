@@ -84,3 +84,9 @@ def test_streamed_daily_reach_has_every_day(spark, data_root):
     expected = views.groupBy("msg", F.date_trunc("day", F.timestamp_micros("ts")).alias("day")).agg(
         F.countDistinct("viewer_id").alias("reach"))
     assert got and got == {(r.msg, r.day): r.reach for r in expected.collect()}
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path):
+    lines = spark.createDataFrame([("a", 1, "x y"), ("a", 2, "x")], "path string, line_no long, value string")
+    lines.repartition(2).write.parquet(f"{tmp_path}/chunk_lines.parquet")
+    assert {(r.word, r.n) for r in stream_queries.stream_word_counts(spark, str(tmp_path)).collect()} == {("x", 2), ("y", 1)}
