@@ -9,10 +9,12 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachgraph.operators.events import applied_kind, distinct_events
-from reachgraph.session import work_root
+from reachgraph.operators.events import accepted
 from reachgraph.operators.graph import EventGraph
-from reachgraph.schema import DEL_USER, EVENT_COLUMNS, EVENT_SCHEMA, FOLLOW, USER
+from reachgraph.operators.joins import spread_join
+from reachgraph.schema import (DEL_USER, EVENT_COLUMNS, EVENT_SCHEMA, FOLLOW, RETWEET, TWEET,
+                               UNFOLLOW, USER)
+from reachgraph.session import stored
 
 
 def save_graph_state(log: DataFrame, cut: int, path: str) -> None:
@@ -60,23 +62,55 @@ def merge_after_cut(spark, log: DataFrame, cut: int, state_path: str) -> dict:
             "views": spark.read.parquet(os.path.join(state_path, "views")).unionByName(views)}
 
 
+def _without(log: DataFrame, skipped: DataFrame) -> DataFrame:
+    """The log without the skipped deletes. Other events never meet the list."""
+    is_delete = F.col("code").eqNullSafe(DEL_USER)
+    return log.filter(~is_delete).unionByName(log.filter(is_delete).join(skipped, "seq", "left_anti"))
+
+
+def _concerning(log: DataFrame, users: DataFrame, hot: dict | None) -> DataFrame:
+    """The events that decide whether ``users`` have an edge at some moment.
+
+    These are their follows in both directions, the tweets that they wrote or that
+    someone they ever followed wrote, and the additions and deletes of all users. An
+    event can come twice, which changes nothing.
+    """
+    def of(events: DataFrame, key: str, some: DataFrame) -> DataFrame:
+        return spread_join(events, key, some.withColumnRenamed("user_id", "_user"), "_user", None, hot,
+                           how="left_semi", spread_by=["seq"])
+
+    follows = log.filter(F.col("code").isin(FOLLOW, UNFOLLOW))
+    following = of(follows, "follower_id", users)
+    authors = users.unionByName(following.select(F.col("followed_id").alias("user_id"))).distinct()
+    return (log.filter(F.col("code").isin(USER, DEL_USER)).unionByName(following)
+            .unionByName(of(follows, "followed_id", users))
+            .unionByName(of(log.filter(F.col("code").isin(TWEET, RETWEET)), "user_id", authors)))
+
+
 def replay_skipping_blocked_deletes(log: DataFrame) -> EventGraph:
     """The graph when a delete of a user who still has edges is refused and skipped.
 
     Skipping a delete keeps a user and its edges alive, which can block later
     deletes, so outcomes depend on earlier ones. Skipping only ever adds
     lives and edges, so the set of refused deletes grows monotonically to a
-    fixpoint: start with none skipped, rebuild the graph, add every delete it
-    finds blocked, and repeat until no new delete is blocked. Each round
-    checkpoints the refused set to the shared checkpoint folder.
+    fixpoint: start with none skipped, add every delete found blocked, and
+    repeat until no new delete is blocked.
+
+    Only users with a delete that isn't refused yet can still change the outcome.
+    Each round therefore looks at the events around them alone, taken from those
+    of the round before, and the whole graph is built once, at the end.
     """
-    events = distinct_events(log)
-    deletes = events.filter((applied_kind() == DEL_USER) & F.col("id").isNotNull()).select("seq")
-    skipped = deletes.limit(0)
-    work_root(log.sparkSession)  # checkpoints go to the shared folder
+    deletes = stored(accepted(log, DEL_USER).select("seq", F.col("id").alias("user_id")), "deletes")
+    hot = EventGraph(log).hot
+    texts = F.when(F.col("msg").isNotNull(), F.lit("")).alias("msg")  # edges don't depend on what was said
+    around = log.select(*[texts if c == "msg" else c for c in EVENT_COLUMNS])
+    skipped = deletes.select("seq").limit(0)
     while True:
-        g = EventGraph(events.join(skipped, "seq", "left_anti"))
-        blocked = g.blocked_deletes.select("seq").checkpoint(eager=True)
+        users = deletes.join(skipped, "seq", "left_anti").select("user_id").distinct()
+        around = stored(_concerning(_without(around, skipped), users, hot), "around-deletes")
+        g = EventGraph(around, salted=False)
+        g.hot = hot
+        blocked = stored(g.blocked_deletes.select("seq"), "refused")
         if blocked.isEmpty():
-            return g
-        skipped = skipped.unionByName(blocked).checkpoint(eager=True)
+            return EventGraph(_without(log, skipped))
+        skipped = skipped.unionByName(blocked)

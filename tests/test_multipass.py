@@ -27,6 +27,15 @@ def test_skip_blocked_replay_on_edge_log(spark):
     assert viewers == [1, 3]
 
 
+def test_only_events_around_deleted_users_are_replayed_again(spark):
+    """User 3 follows 1 only, so what 2 does matters only where it touches 1 or 3."""
+    log = log_df(spark, EDGE_LOG)
+    users = spark.createDataFrame([(3,)], "user_id long")
+    around = {r.seq for r in replay._concerning(log, users, None).collect()}
+    everyone = {r[0] for r in EDGE_LOG if r[1] in ("user", "del_user")}
+    assert around == everyone | {17} | {r[0] for r in EDGE_LOG if r[1] == "tweet" and r[8] == 1}
+
+
 @pytest.mark.parametrize("cut", [0, 5, 9, 15, 19, 30])
 def test_incremental_merge_equals_rebuild(spark, tmp_path, cut):
     log = log_df(spark, EDGE_LOG)
