@@ -32,15 +32,19 @@ def _with_bucket(df: DataFrame, key: str, bucket_rows: int) -> DataFrame:
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position",
-                   start: int = 1, slices: int | None = None) -> DataFrame:
+                   start: int = 1, slices: int | None = None, unique: list[str] | None = None) -> DataFrame:
     """Numbers rows start, start+1, ... in the total order ``order``.
 
     Spark samples the whole sort key to cut slices of about equal size, so neither
     a far-off value nor many equal or null ones fill one task. The sorted slices
     are stored in the work folder: their borders must not move between counting
-    and numbering. ``slices`` sets their number; Spark decides without it.
+    and numbering. ``slices`` sets their number; Spark decides without it. Rows that
+    are equal in the ``unique`` columns, all of them in ``order``, are copies that count
+    once; as they meet in one slice, leaving them out takes no further shuffle.
     """
     ranged = df.repartitionByRange(slices, *order) if slices else df.repartitionByRange(*order)
+    if unique:
+        ranged = ranged.dropDuplicates(unique)
     path = scratch_path(df.sparkSession, "ordered")
     # The identifier holds the slice above bit 33 and the place in the slice below.
     (ranged.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())

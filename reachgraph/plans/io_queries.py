@@ -27,7 +27,7 @@ def event_file_ingest(spark: SparkSession, data_dir: str, prefix: str = "x") ->
 def event_publish(spark: SparkSession, data_dir: str, key: str = "events") -> DataFrame:
     """The log as topic records in order, written to the work folder and returned."""
     records = publish.event_records(read_event_log(spark, data_dir), key)
-    publish.publish_records(records, scratch_path(spark, "topic"))
+    publish.publish_records(records, scratch_path(spark, "topic"), compression="gzip")
     return records
 
 

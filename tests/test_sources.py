@@ -102,3 +102,10 @@ def test_reach_report_csv_round_trip(spark, tmp_path):
     write_reach_report(report, str(tmp_path / "csv"))
     back = read_reach_report(spark, str(tmp_path / "csv"))
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in report.collect())
+
+
+def test_published_log_can_be_compressed(spark, tmp_path):
+    log = log_df(spark, EDGE_LOG + EDGE_LOG[:3])
+    publish.publish_records(publish.event_records(log), str(tmp_path / "topic"), compression="gzip")
+    assert list((tmp_path / "topic").glob("*/*.json.gz"))
+    assert sorted(r.seq for r in spark.read.json(str(tmp_path / "topic")).collect()) == [r[0] for r in EDGE_LOG]
