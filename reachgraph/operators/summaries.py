@@ -17,7 +17,7 @@ DELAY_ENTRIES = 800
 def daily_audiences(g: EventGraph) -> DataFrame:
     """msg_id, msg, day, audience: a theta sketch of the viewers of each message on each day with a tweet."""
     # One row for each viewer first, so that sketches see nobody twice and a popular message is spread.
-    viewers = g.views.select("msg_id", day_number(F.col("first_ts")).alias("day"), "viewer_id").distinct()
+    viewers = g.views_by_viewer("msg_id", day_number(F.col("first_ts")).alias("day")).distinct()
     sketches = viewers.groupBy("msg_id", "day").agg(F.theta_sketch_agg("viewer_id", OVERLAP_LG_ENTRIES).alias("audience"))
     return tweet_days(g).join(sketches, ["msg_id", "day"], "left")
 
@@ -37,7 +37,7 @@ def audience_overlap(audiences: DataFrame) -> DataFrame:
 def exposure_delay(g: EventGraph) -> DataFrame:
     """msg, viewers, median_delay, p90_delay: microseconds from a message's first tweet to each viewer's first view."""
     start = g.tweets.groupBy("msg_id").agg(F.min("ts").alias("start"))
-    first = g.views.groupBy("msg_id", "viewer_id").agg(F.min("ts").alias("seen"))
+    first = g.views_by_viewer("msg_id", "ts").groupBy("msg_id", "viewer_id").agg(F.min("ts").alias("seen"))
     # Sketches hold times, so they merge without the start, which is taken off at the end.
     per_message = first.groupBy("msg_id").agg(F.count(F.lit(1)).alias("viewers"), F.kll_sketch_agg_bigint("seen", DELAY_ENTRIES).alias("times"))
     delay = lambda rank: F.kll_sketch_get_quantile_bigint("times", F.lit(rank)) - F.col("start")

@@ -92,3 +92,11 @@ def test_odd_log_matches_model(spark, data_root):
     table = pq.read_table(path).to_pydict()
     rows = list(zip(*[table[f] for f in FIELDS]))
     compare(spark, rows)
+
+
+def test_views_are_dealt_out_by_their_number(spark):
+    """Few follows and tweets can give many views, so these set the number of tasks."""
+    rows = random_log(5)
+    g = EventGraph(log_df(spark, rows), piece_rows=5, piece_views=5)
+    assert g.view_tasks > 4
+    assert sorted(tuple(r) for r in g.view_log.collect()) == sorted(replay(rows)["views"])
