@@ -7,7 +7,7 @@ import pytest
 
 from logs import ev, log_df
 from model import replay
-from reachgraph.operators import cascades, growth, summaries
+from reachgraph.operators import cascades, frames, growth, summaries
 from reachgraph.operators.graph import EventGraph
 from test_graph_model import random_log
 
@@ -131,3 +131,19 @@ def test_a_long_chain_of_retweets(spark):
     rows += [ev(2 * n + i, "tweet" if i == 1 else "retweet", 5000 + i, i, msg="pass it on", user_id=i) for i in range(1, n + 1)]
     got = rows_of(cascades.retweet_cascades(EventGraph(log_df(spark, rows))))
     assert got == expected_cascades(rows, replay(rows)) and max(r[4] for r in got) == n - 1
+
+
+def test_error_by_frame_count_with_many_frames(log):
+    """More frames than a number has bits."""
+    _, model, g = log
+    times = [ts for _, ts, *_ in model["registry"].values()]
+    low, high, errors = min(times), max(times), {}
+    for k in (1, 3, 40, 70):
+        seen = defaultdict(set)
+        for viewer, tweet, *_ in model["views"]:
+            msg, ts, *_ = model["registry"][tweet]
+            seen[msg].add((viewer, (ts - low) * k // (high - low + 1)))
+        pairs = [(len(found), len({v for v, _ in found})) for found in seen.values()]
+        errors[k] = sum(2 * (a - b) / (a + b) for a, b in pairs) / len({m for m, *_ in model["registry"].values()})
+    got = {r.k: r.mean_reach_error for r in frames.reach_error_by_frame_count(g, tuple(errors)).collect()}
+    assert got == pytest.approx(errors)
