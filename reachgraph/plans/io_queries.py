@@ -42,7 +42,7 @@ def event_chunk_export(spark: SparkSession, data_dir: str, size: int = 10000,
                        codes: list[str] | None = None) -> DataFrame:
     """The log in chunks of ``size`` events, one folder each in the work folder, and as rows."""
     chunks = publish.event_chunks(read_event_log(spark, data_dir), size, codes)
-    publish.write_chunks(chunks, scratch_path(spark, "chunks"))
+    publish.write_chunks(chunks, scratch_path(spark, "chunks"), compression="gzip")
     return chunks
 
 
