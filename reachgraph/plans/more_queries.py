@@ -59,7 +59,7 @@ def synthetic_log_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "generated_log")
     log.write.mode("overwrite").parquet(os.path.join(path, "events"))
     stored = spark.read.parquet(os.path.join(path, "events"))
-    write_chunks(event_chunks(stored), os.path.join(path, "chunks"))
+    write_chunks(event_chunks(stored), os.path.join(path, "chunks"), compression="gzip")
     return stored
 
 
