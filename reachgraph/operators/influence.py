@@ -15,7 +15,6 @@ from reachgraph.session import stored
 
 DAMPING = 0.85
 ROUNDS = 4  # between two stored states
-SLACK = 20.0
 
 
 def follow_edges(g: EventGraph) -> DataFrame:
@@ -33,13 +32,15 @@ def influence_rank(g: EventGraph, error: float = 0.001) -> DataFrame:
     ``y = 1 + 0.85 * passed on``, which is summed up here round by round: every
     user starts with 1 and each round passes on only what the last one added.
 
-    All terms are positive, so the sum T stays below y. With t and u the last two
-    terms, S the sum before them, and d the greatest ``20 u - 18 t`` of any user (0 at
-    least), ``(1 + d) S + 20 t`` solves the equation with "at least" for "equals" as long
-    as d is at most 1, so it is above y. Rounds end when the two are within ``error``
-    of each other for every user, however large the graph.
+    What is still to come is estimated: terms soon shrink alike, so with t and u the last
+    two, S the sum before them and q the share that all users together keep from t to u,
+    ``x = S + t + u / (1 - q)``. Before its last step x misses the equation by
+    ``(u - q t) / (1 - q)``. If that is at most ``m (1 + t)`` for every user, x is within
+    ``2 m`` times y of y, as all that is passed on is positive and shrinks. Rounds end once
+    this proves every rank to be within ``error`` of the exact one. Where terms don't
+    shrink alike, rounds go on until they are small; each takes off 15 % at least.
     """
-    edges = follow_edges(g)
+    edges = stored(follow_edges(g), "follows")
     share = edges.groupBy("follower_id").agg((F.lit(DAMPING) / F.count(F.lit(1))).alias("weight"))
     edges = stored(edges.join(share, "follower_id"), "weighted-follows")
 
@@ -60,10 +61,13 @@ def influence_rank(g: EventGraph, error: float = 0.001) -> DataFrame:
         of_round = lambda place: F.sum(F.when(F.col("round") == place, F.col("term")).otherwise(0.0))
         ranks = stored(rows.groupBy("user_id").agg(F.sum("term").alias("total"), of_round(ROUNDS - 1).alias("before"),
                                                    of_round(ROUNDS).alias("last")), "influence")
-        slow, left = ranks.agg(F.max(SLACK * F.col("last") - (SLACK - 2) * F.col("before")),
-                               F.max(F.col("before") / (F.col("total") - F.col("last") - F.col("before")))).first()
-        if slow is None or max(slow, 0.0) + SLACK * left <= error:
+        before, last = ranks.agg(F.sum("before"), F.sum("last")).first()
+        kept = last / before if before else 0.0
+        missed = F.abs(F.col("last") - kept * F.col("before")) / (1 - kept) / (1 + F.col("before"))
+        most = ranks.agg(F.max(missed)).first()[0] or 0.0
+        if 4 * most <= error * (1 - 2 * most):
             break
+    ranks = ranks.select("user_id", (F.col("total") + F.col("last") * (kept / (1 - kept))).alias("total"))
     whole = ranks.agg(F.sum("total").alias("whole"))
     return ranks.crossJoin(F.broadcast(whole)).select("user_id", (F.col("total") / F.col("whole")).alias("rank"))
 

@@ -6,6 +6,7 @@ from logs import ev, log_df
 from model import replay
 from reachgraph.operators import influence
 from reachgraph.operators.graph import EventGraph
+from reachgraph.session import stored
 from test_graph_model import random_log
 
 
@@ -59,6 +60,13 @@ def test_ranks_are_within_the_stated_error(spark, name):
     assert all(abs(got[u] - want[u]) <= 0.001 * want[u] for u in want)
 
 
+def test_few_rounds_suffice_where_terms_shrink_alike(spark, monkeypatch):
+    names = []
+    monkeypatch.setattr(influence, "stored", lambda df, name: names.append(name) or stored(df, name))
+    influence.influence_rank(EventGraph(log_df(spark, LOGS["random"])))
+    assert names.count("influence") <= 6  # the start and five times four rounds
+
+
 @pytest.mark.parametrize("name,first", [("random", 1), ("chain", 256)])
 def test_chosen_accounts_equal_plain_greedy(spark, name, first):
     got = influence.reach_maximizing_accounts(EventGraph(log_df(spark, LOGS[name])), k=6, first=first)
