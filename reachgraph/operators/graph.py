@@ -58,10 +58,10 @@ class EventGraph:
         self.piece_rows = piece_rows
         self.piece_views = piece_views
 
-    def keep(self, name: str, path: str) -> DataFrame:
+    def keep(self, name: str, path: str, mode: str = "error") -> DataFrame:
         """Writes the table ``name`` to ``path``; tables made from it start there from now on."""
         table = getattr(self, name)
-        table.write.parquet(path)
+        table.write.mode(mode).parquet(path, compression="zstd")
         stored = table.sparkSession.read.schema(table.schema).parquet(path)
         setattr(self, name, stored)
         return stored
@@ -196,6 +196,11 @@ class EventGraph:
                 .groupBy("follower_id", "followed_id").agg(F.min("seq").alias("seq")))
 
     # -- tweets -----------------------------------------------------------
+    @cached_property
+    def tweet_times(self) -> DataFrame:
+        """seq, tweet_id, user_id and ts of accepted tweet events, for which no text is read."""
+        return accepted(self.log, TWEET).select("seq", F.col("id").alias("tweet_id"), "user_id", "ts")
+
     @cached_property
     def tweets(self) -> DataFrame:
         """Accepted tweet events with their id's message id, first time and seq."""
@@ -264,7 +269,10 @@ class EventGraph:
         Columns: viewer_id, tweet_id, ts, seq, via, viewer_life, author_id,
         msg_id, first_ts, code.
         """
-        tw = self.tweets.select("seq", "tweet_id", "user_id", "ts", "msg_id", "first_ts", "code")
+        return self._seen(self.tweets.select("seq", "tweet_id", "user_id", "ts", "msg_id", "first_ts", "code"))
+
+    def _seen(self, tweets: DataFrame) -> DataFrame:
+        """One row per tweet event and viewer, with the other columns of ``tweets``."""
         columns = ["follower_id", "followed_id", F.col("valid_from").alias("_iv_from"),
                    F.col("valid_to").alias("_iv_to"), "lf_from"]
         # Authors see their own tweets while they live, as if they followed themselves once more.
@@ -273,11 +281,11 @@ class EventGraph:
         iv = (self.intervals.select(*columns, F.lit("follow").alias("via"))
               .unionByName(own.select(*columns, F.lit("author").alias("via"))))
         cond = lambda l, r: live_at(F.col("seq"), F.col("_iv_from"), F.col("_iv_to"))
-        seen = spread_join(iv, "followed_id", tw, "user_id", cond, self._hot.get("views"),
+        seen = spread_join(iv, "followed_id", tweets, "user_id", cond, self._hot.get("views"),
                            spread_by=["follower_id", "_iv_from"], tasks=self.view_tasks)
+        more = [c for c in tweets.columns if c not in ("seq", "tweet_id", "user_id", "ts")]
         return seen.select(F.col("follower_id").alias("viewer_id"), "tweet_id", "ts", "seq", "via",
-                           F.col("lf_from").alias("viewer_life"), F.col("user_id").alias("author_id"),
-                           "msg_id", "first_ts", "code")
+                           F.col("lf_from").alias("viewer_life"), F.col("user_id").alias("author_id"), *more)
 
     def views_by_viewer(self, key: str, *columns, times: int = 1) -> DataFrame:
         """``key``, viewer_id and ``columns`` of all views, dealt out by key and viewer.
@@ -291,7 +299,8 @@ class EventGraph:
 
     @cached_property
     def view_log(self) -> DataFrame:
-        return self.views.select("viewer_id", "tweet_id", "ts", "seq", "via")
+        """Every view, without its message: texts are neither compared nor stored for it."""
+        return self._seen(self.tweet_times).select("viewer_id", "tweet_id", "ts", "seq", "via")
 
     # -- deletes ----------------------------------------------------------
     @cached_property

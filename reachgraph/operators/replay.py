@@ -14,16 +14,14 @@ from reachgraph.operators.graph import EventGraph
 from reachgraph.operators.joins import spread_join
 from reachgraph.schema import (DEL_USER, EVENT_COLUMNS, EVENT_SCHEMA, FOLLOW, RETWEET, TWEET,
                                UNFOLLOW, USER)
-from reachgraph.session import stored
+from reachgraph.session import scratch_path, stored
 
 
 def save_graph_state(log: DataFrame, cut: int, path: str) -> None:
-    """Builds the graph from events with seq <= cut and saves its tables under ``path``."""
+    """Builds the graph from events with seq <= cut and saves its tables under ``path``, each made from those before it."""
     g = EventGraph(log.filter(F.col("seq") <= cut))
-    g.lives.write.mode("overwrite").parquet(os.path.join(path, "lives"))
-    g.intervals.write.mode("overwrite").parquet(os.path.join(path, "intervals"))
-    g.registry.write.mode("overwrite").parquet(os.path.join(path, "registry"))
-    g.view_log.write.mode("overwrite").parquet(os.path.join(path, "views"))
+    for name, table in {"lives": "lives", "intervals": "intervals", "registry": "registry", "views": "view_log"}.items():
+        g.keep(table, os.path.join(path, name), mode="overwrite")
 
 
 def state_as_events(spark, lives: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -51,6 +49,8 @@ def merge_after_cut(spark, log: DataFrame, cut: int, state_path: str) -> dict:
     registry = spark.read.parquet(os.path.join(state_path, "registry"))
     later = log.filter(F.col("seq") > cut).select(*EVENT_COLUMNS)
     g = EventGraph(state_as_events(spark, lives, intervals).unionByName(later))
+    for name in ("lives", "intervals"):  # all merged tables but the tweets need them
+        g.keep(name, scratch_path(spark, f"merged-{name}"))
     cols = ["follower_id", "followed_id", "valid_from", "valid_to"]
     follows = intervals.filter(F.col("valid_to").isNotNull()).select(*cols).unionByName(
         g.intervals.select(*cols))

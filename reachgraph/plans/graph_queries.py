@@ -63,7 +63,7 @@ def view_log_build(spark: SparkSession, data_dir: str) -> DataFrame:
                         "tweeted": "authorship", "views": "view_log"}.items():
         kept = g.keep(table, f"{root}/{name}")
         if table == "authorship":
-            g.tweets = kept  # only tweets of live authors have views
+            g.tweet_times = kept.select("seq", "tweet_id", "user_id", "ts")  # only tweets of live authors have views
     return g.view_log
 
 

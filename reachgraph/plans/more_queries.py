@@ -27,7 +27,7 @@ def incremental_graph_merge(spark: SparkSession, data_dir: str, c: int | None =
     state = scratch_path(spark, "graph_state")
     replay.save_graph_state(log, cut, state)
     for name, table in replay.merge_after_cut(spark, log, cut, state).items():
-        table.write.parquet(f"{state}/merged/{name}")
+        table.write.parquet(f"{state}/merged/{name}", compression="zstd")
     return spark.read.parquet(f"{state}/merged/follow_history")
 
 

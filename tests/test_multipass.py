@@ -63,6 +63,14 @@ def test_incremental_merge_random(spark, tmp_path, seed):
         tuple(r) for r in EventGraph(log).follow_history.collect())
 
 
+def test_views_are_listed_without_comparing_texts(spark):
+    g = EventGraph(log_df(spark, EDGE_LOG))
+    assert g.view_log.count() == g.views.count()
+    g = EventGraph(log_df(spark, EDGE_LOG))
+    assert g.view_log.columns == ["viewer_id", "tweet_id", "ts", "seq", "via"]
+    assert "tweet_index" not in vars(g)  # it is stored as soon as it is asked for
+
+
 def test_sketches_within_tolerance(spark, data_root):
     from reachgraph.sources.tables import read_event_log, read_report_frames
     sf = os.path.join(data_root, "sf0.01")
