@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from logs import log_df
+from logs import ev, log_df
 from model import replay
 from reachgraph.operators import events, lookups, reach
 from reachgraph.operators.graph import EventGraph
@@ -78,3 +78,15 @@ def test_audience_figures(log):
         if any(again for _, again in seen):
             spread.append((msg, len(everyone), len(original), len(everyone) - len(original), sum(again for _, again in seen)))
     same(reach.retweet_amplification(g), spread)
+
+
+def test_lookups_are_dealt_out_by_their_answers(spark):
+    """Made-up log in which 40 people follow one account, and 50 requests about it."""
+    rows = [ev(i, "user", i, i, f"n{i}") for i in range(1, 42)]
+    rows += [ev(40 + i, "follow", 900 + i, i, follower_id=i, followed_id=1) for i in range(2, 42)]
+    g = EventGraph(log_df(spark, rows), piece_rows=100)
+    requests = spark.createDataFrame([(i, 1, None) for i in range(50)], "request_id long, user_id long, as_of_seq long")
+    assert lookups._answer_shares(g, requests.limit(1), piece_answers=100) == (None, None)
+    assert lookups._answer_shares(g, requests, piece_answers=100) == ({32: [1]}, 32)
+    got = lookups.followers_of(g, requests, piece_answers=100)
+    assert sorted(tuple(r) for r in got.collect()) == [(i, 1, f) for i in range(50) for f in range(2, 42)]
