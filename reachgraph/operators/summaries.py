@@ -41,5 +41,5 @@ def exposure_delay(g: EventGraph) -> DataFrame:
     # Sketches hold times, so they merge without the start, which is taken off at the end.
     per_message = first.groupBy("msg_id").agg(F.count(F.lit(1)).alias("viewers"), F.kll_sketch_agg_bigint("seen", DELAY_ENTRIES).alias("times"))
     delay = lambda rank: F.kll_sketch_get_quantile_bigint("times", F.lit(rank)) - F.col("start")
-    return (per_message.join(start, "msg_id").join(g.messages, "msg_id")
+    return (g.by_message(per_message.join(start, "msg_id")).join(g.messages, "msg_id")
             .select("msg", "viewers", delay(0.5).alias("median_delay"), delay(0.9).alias("p90_delay")))
