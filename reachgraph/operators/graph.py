@@ -55,13 +55,15 @@ class EventGraph:
 
     def __init__(self, log: DataFrame, salted: bool = True,
                  min_share: float = DEFAULT_MIN_SHARE, piece_rows: int = PIECE_ROWS,
-                 piece_views: int = PIECE_VIEWS, piece_text: int = PIECE_TEXT):
+                 piece_views: int = PIECE_VIEWS, piece_text: int = PIECE_TEXT,
+                 task_rows: int = PIECE_ROWS):
         self.log = log
         self.salted = salted
         self.min_share = min_share
         self.piece_rows = piece_rows
         self.piece_views = piece_views
         self.piece_text = piece_text
+        self.task_rows = task_rows
 
     def keep(self, name: str, path: str, mode: str = "error") -> DataFrame:
         """Writes the table ``name`` to ``path``; tables made from it start there from now on."""
@@ -104,10 +106,10 @@ class EventGraph:
         views = F.when(F.col("g") == "user", F.ceil(views * self.piece_rows / self.piece_views))
         # Long texts count as several rows.
         rows = F.greatest("rows", F.ceil(F.col("text") * (self.piece_rows / self.piece_text)))
-        weight = lambda group, key, rows: F.struct(group.alias("g"), key.alias("k"), rows.alias("rows"))
+        weight = lambda group, key, rows: F.struct(group.alias("g"), key.alias("k"), rows.cast("double").alias("rows"))
         weights = per_key.select(F.explode(F.array(
             weight(F.col("g"), F.col("k"), rows), weight(F.lit("views"), F.col("k"), views),
-            weight(F.concat(F.lit("all "), "g"), F.lit(0).cast("long"), rows),
+            weight(F.concat(F.lit("all "), "g"), F.lit(0).cast("long"), rows * (self.piece_rows / self.task_rows)),
             weight(F.lit("all views"), F.lit(0).cast("long"), views))).alias("x")).filter("x.rows > 0")
         return hot_keys(weights.select("x.g", "x.k", "x.rows"), "k", self.min_share, self.piece_rows,
                         group="g", rows="rows")

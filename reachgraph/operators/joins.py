@@ -40,7 +40,7 @@ def hot_keys(keys: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE,
            .select("_group", key, "_rows"))
     out: dict = {}
     for group_value, value, rows in hot.collect():
-        fan = 2 ** max(1, (-(-rows // piece_rows) - 1).bit_length())
+        fan = 2 ** max(1, (int(-(-rows // piece_rows)) - 1).bit_length())
         out.setdefault(group_value, {}).setdefault(fan, []).append(value)
     return out
 

@@ -108,9 +108,9 @@ def test_texts_are_dealt_out_by_their_number_and_length(spark):
     rows += [ev(2 * i, "tweet", 2 * i, 1000 - i, msg="same", user_id=1) for i in range(1, 31)]
     rows += [ev(2 * i + 1, "tweet", 2 * i + 1, 1000 - i, msg=f"{i}" * 50, user_id=1) for i in range(1, 31)]
     log = log_df(spark, rows)
-    g = EventGraph(log, piece_rows=5)
+    g = EventGraph(log, piece_rows=5, task_rows=5)
     assert g.registry.rdd.getNumPartitions() >= 60 / 5 and g.messages.rdd.getNumPartitions() >= 60 / 5
     ids = {r[2]: min(i[2] for i in rows if i[7] == r[7]) for r in rows[1:]}
     assert {r.tweet_id: r.msg_id for r in g.tweet_index.collect()} == ids
-    few, long = EventGraph(log), EventGraph(log, piece_rows=60, piece_text=200)
+    few, long = EventGraph(log), EventGraph(log, piece_rows=60, piece_text=200, task_rows=60)
     assert few.tweet_tasks is None and long.tweet_tasks >= 8
