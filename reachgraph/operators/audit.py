log_health_audit: store lives and follow changes once for all counts

Symptom: The audit rebuilt the users' lives and joined all follows to them again for nearly every count.
Evidence: On a log of 3.6 million events the plan read the log nine times and took 156 CPU seconds; follows met the lives in four separate pairs of joins.
Fix: Lives and follow changes are stored first and the counts start from them; dropped follows and orphan tweets are what the log holds less what the graph has, so they need no joins of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1393 -> 1093 s, shuffle 10.09 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 5.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 436 -> 805 MB; at 6 GB of input CPU 7278 -> 5569 s, shuffle 65.62 -> 41.64 GB, spill 1.72 -> 0.00 GB, read 41.09 -> 35.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 1040 -> 705 MB; with hot keys, at 1 GB of input CPU 1340 -> 1043 s, shuffle 9.59 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 5.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 638 MB.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reachgraph.operators import events as ev
 from reachgraph.operators.graph import EventGraph
-from reachgraph.schema import FOLLOW, UNFOLLOW
+from reachgraph.schema import FOLLOW, TWEET, UNFOLLOW
+from reachgraph.session import scratch_path
 
 
 def dropped_follows(g: EventGraph) -> DataFrame:
@@ -49,23 +50,34 @@ def self_follows(g: EventGraph) -> DataFrame:
 def log_health_audit(g: EventGraph) -> DataFrame:
     """audit, n: one row per data-quality count of the log, zeros included.
 
-    Counts that need the same table come from one aggregate over it.
+    Counts that need the same table come from one aggregate over it. What the graph
+    dropped is what the log holds less what the graph has, so events of users who
+    were not live need no joins of their own.
     """
+    root = scratch_path(g.log.sparkSession, "audit")
+    for table in ("lives", "edge_changes"):  # several counts need them
+        g.keep(table, f"{root}/{table}")
     route, _ = ev.route_column()
+    # Routes as numbers: a text would have to be sorted to be kept for each seq.
+    routes = [FOLLOW, UNFOLLOW, TWEET, "reject"]
+    number = F.array_position(F.array(*map(F.lit, routes)), route)
+    per_event = g.log.groupBy("seq").agg(F.count(F.lit(1)).alias("stored"), F.max(number).alias("route"))
+    routed = lambda name: F.count_if(F.col("route") == routes.index(name) + 1)
+    log = per_event.agg(
+        F.coalesce(F.sum("stored"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("events"), routed("reject").alias("rejected"),
+        routed(FOLLOW).alias("_follows"), routed(UNFOLLOW).alias("_unfollows"), routed(TWEET).alias("_tweets"))
     follow, changed = F.col("_follow"), F.col("_changed")
-    per_event = g.log.groupBy("seq").agg(F.count(F.lit(1)).alias("stored"), F.max(route == "reject").alias("rejected"))
-    log = per_event.agg(F.coalesce(F.sum("stored"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("events"),
-                        F.count_if("rejected").alias("rejected"))
-    live = F.col("lf_from").isNotNull() & F.col("ld_from").isNotNull()
-    edges = g.edge_events.agg(F.count_if(follow & ~live).alias("dropped_follows"), F.count_if(~follow).alias("_unfollows"))
     changes = g.edge_changes.agg(
-        F.count_if(follow & ~changed).alias("repeat_follows"), F.count_if(~follow & changed).alias("_applied"),
+        F.count_if(follow).alias("_live_follows"), F.count_if(follow & ~changed).alias("repeat_follows"),
+        F.count_if(~follow & changed).alias("_applied"),
         F.count_if(follow & changed & (F.col("follower_id") == F.col("followed_id"))).alias("self_follows"))
+    authored = g.tweet_lives.filter(F.col("al_from").isNotNull()).agg(F.count(F.lit(1)).alias("_authored"))
     parts = [
-        log.withColumn("copies", F.col("rows") - F.col("events")),
-        edges.crossJoin(changes).withColumn("absent_unfollows", F.col("_unfollows") - F.col("_applied"))
-        .drop("_unfollows", "_applied"),
-        g.tweet_lives.agg(F.count_if(F.col("al_from").isNull()).alias("orphan_tweets")),
+        log.crossJoin(changes).crossJoin(authored).select(
+            "rows", "events", (F.col("rows") - F.col("events")).alias("copies"), "rejected",
+            (F.col("_follows") - F.col("_live_follows")).alias("dropped_follows"), "repeat_follows",
+            (F.col("_unfollows") - F.col("_applied")).alias("absent_unfollows"), "self_follows",
+            (F.col("_tweets") - F.col("_authored")).alias("orphan_tweets")),
         g.blocked_deletes.agg(F.count(F.lit(1)).alias("blocked_deletes")),
         ev.late_events(g.log).agg(F.count(F.lit(1)).alias("late_events")),
         ev.duplicate_ids(g.log).agg(F.count_if(F.col("code") == "tweet").alias("repeated_tweet_ids")),
