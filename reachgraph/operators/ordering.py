stream_reach_totals: decode records less often and make each table once per batch

Symptom: Each batch decoded its JSON records again for nearly every field and step, and built lives, follows and named views several times.
Evidence: Splitting off records without a seq put the whole JSON parser into the plan 46 times; lives and follows were rebuilt for the views and again for the stored state, and named views for three tables.
Fix: Refused records stay among the others while late ones are found, so the parser stands in the plan 4 times. Lives and follows are stored first and views start from them; totals are one sum over new viewers and views.
Effect: at 1 GB of input CPU 1234 -> 530 s, shuffle 0.87 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 11.08 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6113 -> 1524 s, shuffle 4.16 -> 4.12 GB, spill 1.49 -> 1.40 GB, read 92.02 -> 53.45 GB, longest task 91 -> 26 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 1483 -> 498 s, shuffle 0.87 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 11.08 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -70,6 +70,7 @@ def with_prior_max(df: DataFrame, key: str, value: str, name: str,
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = tops.select("_bucket", F.max("_top").over(before).alias("_carry"))
     inside = Window.partitionBy("_bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    return (b.join(F.broadcast(carried), "_bucket")
-            .withColumn(name, F.greatest(F.col("_carry"), F.max(value).over(inside)))
-            .drop("_bucket", "_carry"))
+    # The carried value joins last, so that it isn't sorted along with the rows.
+    return (b.withColumn("_inside", F.max(value).over(inside)).join(F.broadcast(carried), "_bucket")
+            .withColumn(name, F.greatest("_carry", "_inside"))
+            .drop("_bucket", "_carry", "_inside"))

@@ -3,8 +3,9 @@
 Each micro-batch is decoded with the fixed event schema, refused records go
 to a quarantine with one reason, and the accepted events are applied with
 the same set-based rules as the batch rebuild. Between batches the open
-state is kept as tables: the live users, the follows in force and the tweet
-registry. For a new batch that state is turned back into the events that
+state is kept as tables: the live users and the follows in force, beside those
+that ended in the last batch, and the tweet registry. For a new batch the open
+state is turned back into the events that
 created it (an add at each life's start, a follow at each interval's start)
 and replayed together with the batch, so batch and stream share one logic.
 
@@ -33,10 +34,12 @@ from reachgraph.streaming.ledger import BatchLedger
 
 LIFE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()),
                             T.StructField("name", T.StringType()),
-                            T.StructField("valid_from", T.LongType())])
+                            T.StructField("valid_from", T.LongType()),
+                            T.StructField("valid_to", T.LongType())])
 EDGE_SCHEMA = T.StructType([T.StructField("follower_id", T.LongType()),
                             T.StructField("followed_id", T.LongType()),
-                            T.StructField("valid_from", T.LongType())])
+                            T.StructField("valid_from", T.LongType()),
+                            T.StructField("valid_to", T.LongType())])
 REGISTRY_SCHEMA = T.StructType([T.StructField("tweet_id", T.LongType()),
                                 T.StructField("msg", T.StringType()),
                                 T.StructField("ts", T.LongType()),
@@ -48,6 +51,10 @@ QUARANTINE_SCHEMA = T.StructType([T.StructField("record_offset", T.LongType()),
 TOTALS_SCHEMA = T.StructType([T.StructField("msg", T.StringType()),
                               T.StructField("reach", T.LongType()),
                               T.StructField("impressions", T.LongType())])
+MESSAGE_VIEW_SCHEMA = T.StructType([T.StructField("msg", T.StringType()),
+                                    T.StructField("viewer_id", T.LongType()),
+                                    T.StructField("ts", T.LongType()),
+                                    T.StructField("seq", T.LongType())])
 PAIR_SCHEMA = T.StructType([T.StructField("msg", T.StringType()),
                             T.StructField("viewer_id", T.LongType())])
 
@@ -56,13 +63,10 @@ def classify_records(records: DataFrame, high_seq) -> DataFrame:
     """Decoded records with ``reason`` (null when accepted), in the order of checks:
     malformed, no_seq, late, unknown_code, missing_field."""
     dec = decode_payloads(records, keep=["payload"])
-    with_seq = dec.filter(F.col("well_formed") & F.col("seq").isNotNull())
-    others = dec.filter(~(F.col("well_formed") & F.col("seq").isNotNull())).withColumn(
-        "_prior", F.lit(None).cast("long"))
     _, why = route_column()
-    ordered = with_prior_max(with_seq.withColumn("_applies", F.when(why.isNull(), F.col("seq"))),
-                             "record_offset", "_applies", "_prior").drop("_applies")
-    dec = ordered.unionByName(others)
+    # Refused records have no seq that applies, so they can stay among the others.
+    dec = with_prior_max(dec.withColumn("_applies", F.when(why.isNull(), F.col("seq"))),
+                         "record_offset", "_applies", "_prior").drop("_applies")
     bar = F.greatest(F.col("_prior"), F.lit(high_seq).cast("long"))
     reason = (F.when(~F.col("well_formed"), F.lit("malformed"))
               .when(F.col("seq").isNull(), F.lit("no_seq"))
@@ -81,8 +85,8 @@ class GraphStream:
 
     # -- state as events ---------------------------------------------------
     def _state_events(self, prev: int | None) -> DataFrame:
-        lives = self.ledger.read_batch("lives", prev, LIFE_SCHEMA)
-        edges = self.ledger.read_batch("edges", prev, EDGE_SCHEMA)
+        lives = self.ledger.read_batch("lives", prev, LIFE_SCHEMA).filter(F.col("valid_to").isNull())
+        edges = self.ledger.read_batch("edges", prev, EDGE_SCHEMA).filter(F.col("valid_to").isNull())
         users = lives.select(F.col("valid_from").alias("seq"), F.lit(USER).alias("code"),
                              F.col("user_id").alias("id"), "name")
         follows = edges.select(F.col("valid_from").alias("seq"), F.lit(FOLLOW).alias("code"),
@@ -106,11 +110,10 @@ class GraphStream:
                      .select("record_offset", "reason", "payload"))
         accepted = classified.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
         g = EventGraph(self._state_events(prev).unionByName(accepted))
+        # Follows need the lives, and views need both, so each is made once and stored first.
+        g.keep("lives", ledger.path("lives", batch_id), "overwrite")
+        g.keep("intervals", ledger.path("edges", batch_id), "overwrite")
         ledger.write("views", batch_id, g.view_log)
-        ledger.write("lives", batch_id, g.lives.filter(F.col("valid_to").isNull())
-                     .select("user_id", "name", "valid_from"))
-        ledger.write("edges", batch_id, g.intervals.filter(F.col("valid_to").isNull())
-                     .select("follower_id", "followed_id", "valid_from"))
         known = ledger.read_upto("registry", prev, REGISTRY_SCHEMA)
         fresh = g.registry.join(known.select("tweet_id"), "tweet_id", "left_anti")
         ledger.write("registry", batch_id, fresh.select(*REGISTRY_SCHEMA.fieldNames()))
@@ -128,21 +131,17 @@ class GraphStream:
         views = ledger.read_batch("views", batch_id, VIEW_SCHEMA)
         named = views.join(registry.select("tweet_id", "msg"), "tweet_id")
         ledger.write("message_views", batch_id, named.select("msg", "viewer_id", "ts", "seq"))
-        pairs = named.groupBy("msg", "viewer_id").agg(F.count(F.lit(1)).alias("_n"))
+        named = ledger.read_batch("message_views", batch_id, MESSAGE_VIEW_SCHEMA)
         old_pairs = ledger.read_upto("pairs", prev, PAIR_SCHEMA)
-        new_pairs = pairs.join(old_pairs, ["msg", "viewer_id"], "left_anti")
-        ledger.write("pairs", batch_id, new_pairs.select("msg", "viewer_id"))
-        delta = pairs.join(new_pairs.select("msg", "viewer_id").withColumn("_new", F.lit(1)),
-                           ["msg", "viewer_id"], "left").groupBy("msg").agg(
-            F.count("_new").alias("_reach"), F.sum("_n").alias("_imp"))
-        before = ledger.read_batch("totals", prev, TOTALS_SCHEMA)
-        messages = registry.select("msg").distinct()
-        totals = (messages.join(before, "msg", "left").join(delta, "msg", "left")
-                  .select("msg",
-                          (F.coalesce("reach", F.lit(0)) + F.coalesce("_reach", F.lit(0)))
-                          .alias("reach"),
-                          (F.coalesce("impressions", F.lit(0)) + F.coalesce("_imp", F.lit(0)))
-                          .alias("impressions")))
+        ledger.write("pairs", batch_id, named.select("msg", "viewer_id").distinct()
+                     .join(old_pairs, ["msg", "viewer_id"], "left_anti"))
+        new_pairs = ledger.read_batch("pairs", batch_id, PAIR_SCHEMA)
+        # A message's totals grow by one for each new viewer and each view; unseen ones have zeros.
+        each = lambda rows, reach, impressions: rows.select(
+            "msg", F.lit(reach).cast("long").alias("reach"), F.lit(impressions).cast("long").alias("impressions"))
+        totals = (ledger.read_batch("totals", prev, TOTALS_SCHEMA).unionByName(each(registry, 0, 0))
+                  .unionByName(each(new_pairs, 1, 0)).unionByName(each(named, 0, 1))
+                  .groupBy("msg").agg(F.sum("reach").alias("reach"), F.sum("impressions").alias("impressions")))
         ledger.write("totals", batch_id, totals)
 
     # -- results -----------------------------------------------------------------

@@ -3,9 +3,14 @@
 All logs here are made up for the tests.
 """
 
+from pyspark.sql import functions as F
+
 from logs import EDGE_LOG, ev, log_df
 from reachgraph.operators import audit
 from reachgraph.operators.graph import EventGraph
+from reachgraph.operators.reach import message_metrics
+from reachgraph.schema import EVENT_COLUMNS, RECORD_SCHEMA
+from reachgraph.streaming.graph_stream import GraphStream, classify_records
 
 # Copies, events without a field they need, unknown kinds and users, and one time that runs backwards.
 ODD_LOG = [*EDGE_LOG, EDGE_LOG[2], EDGE_LOG[4], ev(22, "follow", 906, 22, follower_id=77, followed_id=78),
@@ -30,3 +35,34 @@ def test_audit_joins_follows_to_lives_once(spark):
 def test_audit_of_an_empty_log_has_zeros(spark):
     counts = audit.log_health_audit(EventGraph(log_df(spark, []))).collect()
     assert len(counts) == 12 and {r.n for r in counts} == {0}
+
+
+def records_of(spark, rows):
+    """The events as topic records in the order given; a text stands for itself, as a broken payload."""
+    log = log_df(spark, [r for r in rows if not isinstance(r, str)])
+    texts = iter(r[0] for r in log.select(F.to_json(F.struct(*EVENT_COLUMNS))).collect())
+    return spark.createDataFrame([(i, "events", 0, None, bytearray((r if isinstance(r, str) else next(texts)).encode()), None)
+                                  for i, r in enumerate(rows)], RECORD_SCHEMA)
+
+
+def test_records_are_decoded_only_where_their_events_count(spark):
+    """Twice: to find the greatest seq of each slice of the topic, and to compare each record with those before it."""
+    rows = [EDGE_LOG[0], '{"seq": 99', '{"code": "user"}', ev(5, "user", 2, 5, "b"), ev(4, "user", 3, 4, "c"),
+            ev(9, "tweet", 1, 9), ev(6, "what", 1, 6), ev(7, "user", 4, 7, "d")]
+    found = classify_records(records_of(spark, rows), None)
+    assert plan(found).count("parseJson") == 4  # a decoding names the parser twice
+    assert [r.reason for r in found.orderBy("record_offset").collect()] == [
+        None, "malformed", "no_seq", None, "late", "missing_field", "unknown_code", None]
+
+
+def test_totals_after_each_batch_equal_the_batch_answer(spark, tmp_path):
+    """Lives and follows that ended in one batch stay ended in the next."""
+    handler = GraphStream(spark, str(tmp_path))
+    for batch, end in enumerate((9, 15, len(EDGE_LOG))):
+        start = (0, 9, 15)[batch]
+        handler.process(records_of(spark, EDGE_LOG[start:end]).withColumn("record_offset", F.col("record_offset") + start), batch)
+        expected = message_metrics(EventGraph(log_df(spark, EDGE_LOG[:end])))
+        assert sorted(tuple(r) for r in handler.totals_now().collect()) == sorted(
+            (r.msg, r.reach, r.impressions) for r in expected.collect())
+    edges = spark.read.parquet(handler.ledger.path("edges", 2))
+    assert "valid_to" in edges.columns  # views are made from what is stored here
